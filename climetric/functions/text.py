@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climetric.schema import MISSING_TOKENS
 
@@ -41,7 +42,7 @@ def csv_fields(line: Column) -> Column:
 def field_at(fields: Column, position: int | Column) -> Column:
     """The field at a 1-based position, or null when the row is shorter."""
     pos = position if isinstance(position, Column) else F.lit(position)
-    return F.when(F.size(fields) >= pos, F.element_at(fields, pos))
+    return F.when((pos >= 1) & (F.size(fields) >= pos), F.element_at(fields, pos))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -73,7 +74,7 @@ def _name_key(name: str | None) -> str | None:
     return " ".join(composed.split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Canonical key of a name: composed Unicode, trimmed, single spaces, case-folded.
 

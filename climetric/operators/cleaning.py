@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from climetric.functions.dates import parse_observation_date
@@ -65,16 +65,24 @@ def group_means(df: DataFrame, keys: Sequence[str] = (CITY,),
 
 
 def attach_group_stat(df: DataFrame, stats: DataFrame, keys: Sequence[str],
-                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Many-to-one left join of rows to their group's statistics.
+                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                      how: str = "left", null_safe: bool = False) -> DataFrame:
+    """Many-to-one join (left by default) of rows to their group's statistics.
 
     ``stats`` is computed once into the checkpoint folder; it is broadcast only
-    when its row count is within ``max_broadcast_rows``.
+    when its row count is within ``max_broadcast_rows``. Otherwise both sides
+    are shuffled on the keys and adaptive execution splits skewed keys. With
+    ``null_safe`` a null key matches a null key.
     """
     stats = materialize(stats)
     if stats.count() <= max_broadcast_rows:
         stats = F.broadcast(stats)
-    return df.join(stats, list(keys), "left")
+    if not null_safe:
+        return df.join(stats, list(keys), how)
+    renamed = stats.select(*[F.col(c).alias("__key_" + c) if c in keys else F.col(c)
+                             for c in stats.columns])
+    cond = [df[k].eqNullSafe(renamed["__key_" + k]) for k in keys]
+    return df.join(renamed, cond, how).drop(*["__key_" + k for k in keys])
 
 
 def fill_from_fallback(df: DataFrame, column: str, fallback: str) -> DataFrame:
@@ -84,25 +92,44 @@ def fill_from_fallback(df: DataFrame, column: str, fallback: str) -> DataFrame:
 
 def impute_group_mean(df: DataFrame, keys: Sequence[str] = (CITY,),
                       measures: Sequence[str] = MEASURES,
-                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Fill nulls in each measure with its group's mean over all rows of the group."""
+                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                      stats_source: DataFrame | None = None) -> DataFrame:
+    """Fill nulls in each measure with its group's mean over all rows of the group.
+
+    ``stats_source`` (default ``df``) is the plan the means are computed from;
+    it must hold the same rows, and may carry an observation of the scan.
+    """
     present = [m for m in measures if m in df.columns]
-    means = group_means(df, keys, present, prefix="__mean_").drop("rows")
+    source = df if stats_source is None else stats_source
+    means = group_means(source, keys, present, prefix="__mean_").drop("rows")
     joined = attach_group_stat(df, means, keys, max_broadcast_rows)
     filled = joined.withColumns(
         {m: F.coalesce(F.col(m), F.col("__mean_" + m)) for m in present})
     return filled.select(*df.columns)
 
 
+def stage_count_columns() -> list[Column]:
+    """Aggregates counting rows read and rows kept by cleaning, for ``observe``."""
+    parsed = parse_observation_date(F.col(DATE))
+    return [F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(parsed.isNotNull() & F.col(CITY).isNotNull()).alias("rows_kept")]
+
+
 def clean_observations(raw: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                       extra: Sequence[str] = ()) -> DataFrame:
+                       extra: Sequence[str] = (),
+                       observation: Observation | None = None) -> DataFrame:
     """The clean table: parsed dates, unusable rows dropped, Year and Month, gaps filled.
 
     Dropping happens before the means are taken, so a dropped row never
     influences a fill. NaN is not a gap: it is kept and spreads to its city's mean.
+    With an ``observation``, the pass that computes the means also counts the
+    rows read and kept (see ``stage_count_columns``), at no extra scan.
     """
     kept = kept_observations(raw, extra)
-    filled = impute_group_mean(kept, (CITY,), MEASURES, max_broadcast_rows)
+    source = None
+    if observation is not None:
+        source = kept_observations(raw.observe(observation, *stage_count_columns()), extra)
+    filled = impute_group_mean(kept, (CITY,), MEASURES, max_broadcast_rows, source)
     return filled.select(*CLEAN_COLUMNS, *extra)
 
 
