@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climetric.operators import cleaning, summary
+from climetric.plans import sql_parts
 from climetric.sources import tables
 
 
@@ -100,3 +101,117 @@ def hottest_month_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def wettest_days_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     kept = cleaning.kept_observations(tables.readings(spark, data_dir))
     return summary.wettest_days_top_k(kept, k)
+
+
+# What each job returns, stated in SQL over the stored tables -----------------------------------
+
+CLEAN_OBSERVATIONS_SQL = "WITH" + sql_parts.CLEAN_ROWS + """
+SELECT City, Date, Temperature, Rainfall, Humidity, WindSpeed, Pressure, Year, Month FROM clean"""
+
+CITY_MEASURE_MEANS_SQL = "WITH" + sql_parts.KEPT_ROWS + """
+SELECT City, avg(Temperature) AS mean_temperature, avg(Rainfall) AS mean_rainfall,
+       avg(Humidity) AS mean_humidity, avg(WindSpeed) AS mean_wind_speed,
+       avg(Pressure) AS mean_pressure, count(*) AS rows
+FROM kept GROUP BY City"""
+
+REJECTED_ROWS_SQL = "WITH" + sql_parts.PARSED_READINGS + """
+SELECT Date, City, Temperature, Rainfall, Humidity, WindSpeed, Pressure, source_file, loaded_at,
+       CASE WHEN Date IS NULL THEN 'missing_date' WHEN parsed_date IS NULL THEN 'unparseable_date'
+            ELSE 'missing_city' END AS reason
+FROM parsed WHERE parsed_date IS NULL OR City IS NULL"""
+
+STAGE_ROW_COUNTS_SQL = "WITH" + sql_parts.PARSED_READINGS + """
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE parsed_date IS NOT NULL AND City IS NOT NULL) AS rows_kept,
+       count(*) FILTER (WHERE parsed_date IS NULL) AS rows_dropped_date,
+       count(*) FILTER (WHERE parsed_date IS NOT NULL AND City IS NULL) AS rows_dropped_city
+FROM parsed"""
+
+MONTHLY_CITY_SUMMARY_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
+SELECT * FROM monthly ORDER BY Year, Month, City"""
+
+YEARLY_CITY_SUMMARY_SQL = "WITH" + sql_parts.YEARLY_SUMMARY + " SELECT * FROM yearly"
+
+SUMMARY_ROLLUP_SQL = "WITH" + sql_parts.CLEAN_ROWS + """
+SELECT CASE GROUPING(City, Year, Month) WHEN 0 THEN 'month' WHEN 1 THEN 'year'
+            WHEN 3 THEN 'city' ELSE 'all' END AS level,
+       City, Year, Month, avg(Temperature) AS AvgTemperature, sum(Rainfall) AS TotalRainfall,
+       avg(Humidity) AS AvgHumidity, count(*) AS rows
+FROM clean GROUP BY ROLLUP (City, Year, Month)"""
+
+_CLIMATOLOGY = """, totals AS (
+  SELECT City, Month, Year, sum(Rainfall) AS total FROM clean GROUP BY City, Month, Year
+), climatology AS (
+  SELECT c.City, c.Month, c.NormTemperature, t.NormRainfall, c.NormHumidity, t.years
+  FROM (SELECT City, Month, avg(Temperature) AS NormTemperature, avg(Humidity) AS NormHumidity
+        FROM clean GROUP BY City, Month) c
+  JOIN (SELECT City, Month, avg(total) AS NormRainfall, count(*) AS years
+        FROM totals GROUP BY City, Month) t ON c.City = t.City AND c.Month = t.Month
+)"""
+
+CITY_MONTHLY_CLIMATOLOGY_SQL = "WITH" + sql_parts.CLEAN_ROWS + _CLIMATOLOGY + """
+SELECT * FROM climatology"""
+
+MONTHLY_TEMPERATURE_ANOMALY_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + _CLIMATOLOGY + """, a AS (
+  SELECT m.Year, m.Month, m.City, m.AvgTemperature, c.NormTemperature,
+         m.AvgTemperature - c.NormTemperature AS Anomaly
+  FROM monthly m JOIN climatology c ON m.City = c.City AND m.Month = c.Month
+)
+SELECT *, CAST(rank() OVER (PARTITION BY City ORDER BY coalesce(isnan(Anomaly), false),
+                                                       Anomaly DESC NULLS LAST) AS INTEGER) AS rank_in_city
+FROM a"""
+
+STATE_MONTHLY_SUMMARY_SQL = "WITH" + sql_parts.CLEAN_ROWS + """, reg AS (
+  SELECT p.City, p.state_code, s.climate_zone
+  FROM places p LEFT JOIN states s ON p.state_code = s.state_code
+)
+SELECT r.state_code, max(r.climate_zone) AS climate_zone, c.Year, c.Month,
+       avg(c.Temperature) AS AvgTemperature, sum(c.Rainfall) AS TotalRainfall,
+       avg(c.Humidity) AS AvgHumidity, count(DISTINCT c.City) AS cities
+FROM clean c LEFT JOIN reg r ON c.City = r.City
+GROUP BY r.state_code, c.Year, c.Month"""
+
+DAILY_NATIONAL_SUMMARY_SQL = "WITH" + sql_parts.CLEAN_ROWS + """
+SELECT Date, avg(Temperature) AS AvgTemperature, sum(Rainfall) AS TotalRainfall,
+       count(DISTINCT City) AS cities, count(*) AS rows
+FROM clean GROUP BY Date"""
+
+MONTHLY_EXTREMES_SQL = "WITH" + sql_parts.KEPT_ROWS + """
+SELECT Year, Month, City,
+       min(Temperature) FILTER (WHERE NOT isnan(Temperature)) AS MinTemperature,
+       max(Temperature) FILTER (WHERE NOT isnan(Temperature)) AS MaxTemperature,
+       max(Rainfall) FILTER (WHERE NOT isnan(Rainfall)) AS MaxRainfall,
+       max(WindSpeed) FILTER (WHERE NOT isnan(WindSpeed)) AS MaxWindSpeed
+FROM kept GROUP BY Year, Month, City"""
+
+MONTHLY_TEMPERATURE_STATS_SQL = "WITH" + sql_parts.KEPT_ROWS + """
+SELECT Year, Month, City,
+       count(Temperature) FILTER (WHERE NOT isnan(Temperature)) AS n,
+       stddev_samp(Temperature) FILTER (WHERE NOT isnan(Temperature)) AS StdTemperature,
+       median(Temperature) FILTER (WHERE NOT isnan(Temperature)) AS MedianTemperature
+FROM kept GROUP BY Year, Month, City"""
+
+MONTHLY_TEMPERATURE_PIVOT_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
+SELECT City, Year, """ + ", ".join(
+    f"max(AvgTemperature) FILTER (WHERE Month = {m}) AS m{m:02d}" for m in range(1, 13)) + """
+FROM monthly GROUP BY City, Year"""
+
+MONTHLY_CITY_RANK_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
+SELECT Year, Month, City, AvgTemperature,
+       CAST(rank() OVER (PARTITION BY Year, Month ORDER BY AvgTemperature DESC) AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY Year, Month) AS cities
+FROM monthly WHERE AvgTemperature IS NOT NULL AND NOT isnan(AvgTemperature)"""
+
+HOTTEST_MONTH_PER_CITY_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
+SELECT City, Year, Month, AvgTemperature
+FROM monthly WHERE AvgTemperature IS NOT NULL AND NOT isnan(AvgTemperature)
+QUALIFY AvgTemperature = max(AvgTemperature) OVER (PARTITION BY City)"""
+
+WETTEST_DAYS_TOP_K_SQL = "WITH" + sql_parts.KEPT_ROWS + """, days AS (
+  SELECT City, Date, max(Rainfall) FILTER (WHERE NOT isnan(Rainfall)) AS Rainfall
+  FROM kept GROUP BY City, Date
+), ranked AS (
+  SELECT City, Date, Rainfall, CAST(rank() OVER (ORDER BY Rainfall DESC) AS INTEGER) AS rank
+  FROM days WHERE Rainfall IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10"""
