@@ -61,3 +61,10 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = cleaning.kept_observations(tables.readings(spark, data_dir))
     return models.seasonal_decomposition(kept)
+
+
+# What each job returns, stated in SQL over the stored tables -----------------------------------
+
+HEAVY_HITTER_CITIES_SQL = """
+SELECT City, count(*) AS rows, count(*) / sum(count(*)) OVER () AS Share
+FROM readings GROUP BY City QUALIFY Share >= 0.01"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from climetric.operators import cleaning, summary, synthetic
+from climetric.plans import sql_parts
 from climetric.schema import CITY, FIXED_COLUMNS, LOADED_AT, SUMMARY_KEYS
 from climetric.session import materialize, path_exists, scratch_path
 from climetric.sources import files as file_sinks
@@ -273,3 +274,25 @@ def sample_data_bootstrap(spark: SparkSession, data_dir: str, output_dir: str |
                           seed: int = 42) -> DataFrame:
     out = output_dir or scratch_path(spark, "sample-data")
     return bootstrap_sample_data(tables.places(spark, data_dir), out, seed)
+
+
+# What each job returns, stated in SQL over the stored tables -----------------------------------
+
+_SUMMARY_FROM_LANDING = ("WITH" + sql_parts.FIXED_READ + ","
+                         + sql_parts.monthly_rows("fixed", extra=""))
+
+MONTHLY_SUMMARY_JOB_SQL = _SUMMARY_FROM_LANDING + " SELECT * FROM monthly ORDER BY Year, Month, City"
+
+WEATHER_DAILY_RUN_SQL = MONTHLY_SUMMARY_JOB_SQL
+
+SNAPSHOT_OUTPUT_CHECK_SQL = _SUMMARY_FROM_LANDING + f"""
+SELECT '{file_sinks.snapshot_name(DEFAULT_EXECUTION_DATE)}' AS snapshot, 1::BIGINT AS data_files,
+       count(*)::BIGINT AS total_rows FROM monthly"""
+
+INCREMENTAL_LANDING_LOAD_SQL = "WITH" + sql_parts.FIXED_READ + """
+SELECT fx.*, lf.modified_at AS loaded_at
+FROM fixed fx JOIN landing_files lf ON fx.file_path = lf.file_path"""
+
+UPSERT_MONTHLY_SUMMARY_SQL = "WITH" + sql_parts.monthly_rows(
+    "(SELECT * FROM readings WHERE loaded_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')"
+) + " SELECT * FROM monthly"
