@@ -8,6 +8,7 @@ first, no separators, impossible days such as 2023-02-29) does not parse.
 
 The rule is written with built-in expressions only, so it stays inside
 whole-stage code generation and behaves the same with ANSI mode on or off.
+``DATE_PATTERN`` states the same grammar as a regular expression.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[ T].*)?)?)?$"
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+# Characters trimmed from both ends of the text before parsing.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def days_in_month(year: Column, month: Column) -> Column:
@@ -36,13 +37,14 @@ def days_in_month(year: Column, month: Column) -> Column:
 def parse_observation_date(text: Column) -> Column:
     """The observation day written in ``text``, or null when it does not parse.
 
-    One match checks the whole shape; the year, month and day are then padded
-    to ``yyyy-MM-dd`` and parsed strictly, which rejects impossible days.
+    The text must start with exactly four digits (not 0000) followed by '-' or
+    the end; Spark's own date cast then reads the rest (month, day, and after
+    the day a space or 'T' with anything) and rejects impossible days. Both
+    steps are plain string functions, with no regular expression.
     """
-    stripped = _strip(text)
-    parts = F.split(F.regexp_extract(stripped, r"^[0-9]{4}(?:-[0-9]{1,2}){0,2}", 0), "-")
-    year = F.element_at(parts, 1)
-    month = F.lpad(F.coalesce(F.get(parts, 1), F.lit("1")), 2, "0")
-    day = F.lpad(F.coalesce(F.get(parts, 2), F.lit("1")), 2, "0")
-    valid = stripped.rlike(DATE_PATTERN) & (year != "0000")
-    return F.when(valid, F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"))
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    year = F.substring(stripped, 1, 4)
+    four_digit_year = ((F.length(year) == 4) & (F.translate(year, "0123456789", "") == "")
+                       & (year != "0000")
+                       & ((F.length(stripped) == 4) | (F.substring(stripped, 5, 1) == "-")))
+    return F.when(four_digit_year, stripped.try_cast("date"))
