@@ -15,6 +15,7 @@ file is never loaded whole into one task or through the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +35,27 @@ LINE_NO = "line_no"
 LINE = "line"
 
 
+def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The folder's files with size and modification time, zero-byte files included.
+
+    This is the same file-status listing Spark's file sources make on the
+    driver; file scans themselves skip empty files, which the audit must see.
+    Raises FileNotFoundError when the folder does not exist.
+    """
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        raise FileNotFoundError(f"landing folder does not exist: {folder}")
+    entries = []
+    statuses = fs.listFiles(root, recursive)
+    while statuses.hasNext():
+        status = statuses.next()
+        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+        entries.append((status.getPath().toString(), int(status.getLen()), modified))
+    return spark.createDataFrame(entries, "file_path string, size_bytes bigint, modified_at timestamp")
+
+
 def read_landing_folder(spark: SparkSession, folder: str,
                         recursive: bool = False) -> tuple[DataFrame, DataFrame]:
     """List a folder and read its files as numbered lines.
@@ -42,12 +64,7 @@ def read_landing_folder(spark: SparkSession, folder: str,
     position follows from its row id; the lines of earlier splits of the same
     file (a small per-split count) are added to it.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", str(recursive).lower())
-               .load(folder)
-               .select(F.col("path").alias(FILE_PATH),
-                       F.col("length").alias("size_bytes"),
-                       F.col("modificationTime").alias("modified_at")))
+    listing = list_folder(spark, folder, recursive)
     text = (spark.read.option("lineSep", "\n")
             .option("recursiveFileLookup", str(recursive).lower())
             .text(folder)
