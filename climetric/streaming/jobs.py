@@ -91,22 +91,24 @@ def stream_dedup_readings(readings: DataFrame, target: str, checkpoint: str) ->
 # Arrival counts ------------------------------------------------------------------------------
 
 def stream_arrival_counts(readings: DataFrame, target: str, checkpoint: str,
-                          lag_days: int = 7, disorder: str = "1 day") -> DataFrame:
+                          lag_days: int = 7) -> DataFrame:
     """Rows per city in tumbling hours of load time, and how many of them are late.
 
-    The watermark on ``loaded_at`` only bounds the state: rows arrive in load
-    order, so it tolerates ``disorder`` of delivery without dropping rows.
+    Each micro-batch counts its own rows per (hour, City) and adds them to the
+    stored counts of those keys, so no row is ever dropped however late it
+    arrives, and no streaming state grows with the number of hours.
     """
     spark = readings.sparkSession
-    parsed = parse_observation_date(F.col(DATE))
-    late = parsed.isNotNull() & (F.datediff(utc_day(F.col(LOADED_AT)), parsed) > lag_days)
-    counts = (readings.withWatermark(LOADED_AT, disorder)
-              .groupBy(F.window(LOADED_AT, "1 hour").alias("__w"), CITY)
-              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
-              .select(F.col("__w.start").alias("WindowStart"), CITY, "rows", "late_rows"))
     table = KeyedTable(target, ["WindowStart", CITY])
-    run_available(counts.writeStream.outputMode("update")
-                  .foreachBatch(lambda b, i: table.write_batch(b, i)), checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_observation_date(F.col(DATE))
+        late = parsed.isNotNull() & (F.datediff(utc_day(F.col(LOADED_AT)), parsed) > lag_days)
+        counts = (batch.groupBy(F.window(LOADED_AT, "1 hour").start.alias("WindowStart"), CITY)
+                  .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")))
+        table.add_counts(counts, batch_id)
+
+    run_available(readings.writeStream.foreachBatch(for_each_batch(handle)), checkpoint)
     return table.read(spark)
 
 

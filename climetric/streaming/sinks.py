@@ -32,14 +32,37 @@ class KeyedTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: the latest batch's version of every key."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current rows: the latest batch's version of every key (only batches
+        before ``before`` when given, so a replayed batch never sees itself)."""
         log = spark.read.parquet(self.path)
+        if before is not None:
+            log = log.where(F.col(BATCH) < F.lit(before))
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
         return latest.select(*self.keys, *[F.col("__row." + c).alias(c) for c in values])
 
+    def add_counts(self, counts: DataFrame, batch_id: int) -> None:
+        """Add a batch's counts to the stored counts of the same keys.
+
+        Stored rows are read from earlier batches only, so replaying the batch
+        after a failure writes the same result again.
+        """
+        spark = counts.sparkSession
+        values = [c for c in counts.columns if c not in self.keys]
+        merged = counts
+        if self.exists(spark):
+            earlier = self.read(spark, before=batch_id)
+            renamed = earlier.select(*[F.col(k).alias("__k_" + k) for k in self.keys],
+                                     *[F.col(v).alias("__old_" + v) for v in values])
+            cond = [counts[k].eqNullSafe(renamed["__k_" + k]) for k in self.keys]
+            merged = counts.join(renamed, cond, "left").select(
+                *self.keys,
+                *[(F.col(v) + F.coalesce(F.col("__old_" + v), F.lit(0))).alias(v)
+                  for v in values])
+        self.write_batch(merged, batch_id)
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
                   path: str | None = None) -> None:
