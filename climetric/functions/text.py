@@ -34,9 +34,11 @@ def csv_fields(line: Column) -> Column:
     """Split a CSV line on commas, honouring double quotes.
 
     Quoted fields lose their surrounding quotes and keep the commas inside;
-    a doubled quote inside a quoted field stands for one quote.
+    a doubled quote inside a quoted field stands for one quote. Lines without
+    any quote take a plain split.
     """
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    quoted = F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def field_at(fields: Column, position: int | Column) -> Column:

@@ -20,7 +20,7 @@ from climetric.functions.dates import parse_observation_date
 from climetric.schema import (
     CITY, CLEAN_COLUMNS, DATE, MEASURES, MONTH, READINGS_COLUMNS, YEAR,
 )
-from climetric.session import materialize
+from climetric.session import materialize_counted
 
 # Largest number of group rows that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 500_000
@@ -74,8 +74,8 @@ def attach_group_stat(df: DataFrame, stats: DataFrame, keys: Sequence[str],
     are shuffled on the keys and adaptive execution splits skewed keys. With
     ``null_safe`` a null key matches a null key.
     """
-    stats = materialize(stats)
-    if stats.count() <= max_broadcast_rows:
+    stats, rows = materialize_counted(stats, "group-stats")
+    if rows <= max_broadcast_rows:
         stats = F.broadcast(stats)
     if not null_safe:
         return df.join(stats, list(keys), how)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetric.plans import sql_parts
 from climetric.schema import FIXED_COLUMNS, MISSING_TOKENS, REQUIRED_COLUMNS
+from climetric.session import materialize
 from climetric.sources import landing, tables
 
 
@@ -46,7 +47,7 @@ def null_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit as one row; its issues are also logged as warnings."""
-    report = landing.quality_report(*landing_tables(spark, data_dir))
+    report = materialize(landing.quality_report(*landing_tables(spark, data_dir)), "audit")
     landing.log_quality_report(report)
     return report
 

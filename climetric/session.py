@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,10 +48,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     executor cannot force a recomputation. One job writes it; reading it back
     costs a footer scan.
     """
+    return materialize_counted(df, name)[0]
+
+
+def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """``materialize``, also returning the row count observed while writing."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    rows = Observation(f"{name}-rows-{uuid.uuid4().hex}")
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(rows.get["rows"])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
