@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from climetric.functions.synthetic import (
     bounded_noise, inject_null, seasonal_baseline, seasonal_exponential,
 )
+from climetric.operators.cleaning import attach_group_stat
 from climetric.schema import CITY, DATE, HUMIDITY, PRESSURE, RAINFALL, TEMPERATURE, WIND_SPEED
 
 # Parameters of the sample weather: seasonal curve, draws and null rate.
@@ -33,14 +34,32 @@ SAMPLE_END = dt.date(2024, 12, 31)
 
 
 def key_date_grid(keys: DataFrame, start: dt.date, end: dt.date, date: str = DATE) -> DataFrame:
-    """Every key row paired with every day of the inclusive range, as a generator."""
-    days = F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
-    return keys.withColumn(date, F.explode(days))
+    """Every key row paired with every day of the inclusive range, as a generator.
+
+    Keys are first expanded to months and spread over the cluster by (key,
+    month); days are generated within each month, so no single task produces
+    a key's whole range or the whole table.
+    """
+    first = F.greatest(F.col("__month"), F.lit(start))
+    last = F.least(F.last_day("__month"), F.lit(end))
+    months = keys.withColumn("__month", F.explode(F.sequence(
+        F.trunc(F.lit(start), "month"), F.lit(end), F.expr("INTERVAL 1 MONTH"))))
+    spread = months.repartition(*keys.columns, "__month")
+    return (spread.withColumn(date, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))))
+            .drop("__month"))
 
 
-def apply_key_offset(df: DataFrame, column: str, offset: str) -> DataFrame:
-    """Add a per-key constant (already attached as ``offset``) to a column."""
-    return df.withColumn(column, F.col(column) + F.col(offset))
+def apply_key_offset(df: DataFrame, offsets: DataFrame, key: str, column: str,
+                     offset: str) -> DataFrame:
+    """Add each key's constant from ``offsets`` (one row per key) to ``column``.
+
+    A row whose key has no offset fails the job rather than passing unchanged.
+    """
+    joined = attach_group_stat(df, offsets.select(key, F.col(offset).alias("__offset")), [key])
+    missing = F.raise_error(F.concat(F.lit("no offset for key: "), F.col(key).cast("string")))
+    return joined.withColumn(
+        column, F.when(F.col("__offset").isNull(), missing).otherwise(F.col(column) + F.col("__offset"))
+    ).drop("__offset")
 
 
 def synthetic_weather(places: DataFrame, seed: int = 42, start: dt.date = SAMPLE_START,
@@ -52,13 +71,13 @@ def synthetic_weather(places: DataFrame, seed: int = 42, start: dt.date = SAMPLE
     normal; wind is normal clipped below at 0; pressure is normal. Temperature,
     rainfall and humidity are each null with probability 0.02.
     """
-    grid = key_date_grid(places.select(CITY, "temp_offset"), start, end, "__day")
+    grid = key_date_grid(places.select(CITY), start, end, "__day")
     keys = [F.col(CITY), F.col("__day")]
     month = F.month("__day")
-    temperature = bounded_noise(
-        seed, keys, TEMPERATURE,
-        seasonal_baseline(F.col("__day"), BASE_LEVEL, SEASONAL_AMPLITUDE) + F.col("temp_offset"),
-        TEMPERATURE_NOISE_SD)
+    baseline = grid.withColumn(
+        TEMPERATURE, seasonal_baseline(F.col("__day"), BASE_LEVEL, SEASONAL_AMPLITUDE))
+    grid = apply_key_offset(baseline, places, CITY, TEMPERATURE, "temp_offset")
+    temperature = bounded_noise(seed, keys, TEMPERATURE, F.col(TEMPERATURE), TEMPERATURE_NOISE_SD)
     rainfall = seasonal_exponential(seed, keys, RAINFALL, month, MONSOON_MONTHS,
                                     RAIN_MEAN_MONSOON, RAIN_MEAN_DRY)
     humidity = bounded_noise(seed, keys, HUMIDITY, HUMIDITY_MEAN, HUMIDITY_SD, *HUMIDITY_RANGE)

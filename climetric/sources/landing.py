@@ -85,6 +85,12 @@ def read_landing_folder(spark: SparkSession, folder: str,
     return listing, lines
 
 
+def csv_scan(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """Every input CSV file of a folder read by position with the fixed schema."""
+    _, lines = read_landing_folder(spark, folder, recursive)
+    return fixed_schema_read(lines)
+
+
 def is_input_file(path: Column) -> Column:
     """A landing input: the path ends in '.csv' (exact case) and the file name does
     not start with '_' or '.' (hidden or in-progress files)."""
@@ -209,14 +215,20 @@ def null_profile_by_file(files: DataFrame, lines: DataFrame,
         F.coalesce(pct > F.lit(NULL_THRESHOLD_PCT), F.lit(False)).alias("over_threshold"))
 
 
+def missing_columns(files: DataFrame, lines: DataFrame,
+                    required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """Per input file, the required names its header lacks, sorted (all of them for
+    a zero-byte file); extra columns are allowed."""
+    need = F.array(*[F.lit(c) for c in required])
+    have = F.coalesce(F.col("columns"), F.array().cast("array<string>"))
+    return file_headers(files, lines).select(
+        FILE_PATH, F.array_sort(F.array_except(need, have)).alias("missing"))
+
+
 def missing_column_issues(files: DataFrame, lines: DataFrame,
                           required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """'<file>: Missing columns A, B' for each input file lacking required columns."""
-    headers = file_headers(files, lines)
-    need = F.array(*[F.lit(c) for c in required])
-    missing = F.array_sort(F.array_except(need, F.coalesce(
-        F.col("columns"), F.array().cast("array<string>"))))
-    return (headers.select(FILE_PATH, missing.alias("__missing"))
+    return (missing_columns(files, lines, required).withColumnRenamed("missing", "__missing")
             .where(F.size("__missing") > 0)
             .select(F.concat(file_name(F.col(FILE_PATH)), F.lit(": Missing columns "),
                              F.array_join("__missing", ", ")).alias("issue")))
