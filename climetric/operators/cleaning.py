@@ -85,6 +85,16 @@ def attach_group_stat(df: DataFrame, stats: DataFrame, keys: Sequence[str],
     return df.join(renamed, cond, how).drop(*["__key_" + k for k in keys])
 
 
+def semi_join_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
+                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose keys occur in ``keys_df``; the key set is materialised,
+    counted and broadcast when small, so the rows are not shuffled."""
+    key_set, rows = materialize_counted(keys_df.select(*keys).distinct(), "key-set")
+    if rows <= max_broadcast_rows:
+        key_set = F.broadcast(key_set)
+    return df.join(key_set, list(keys), "left_semi")
+
+
 def fill_from_fallback(df: DataFrame, column: str, fallback: str) -> DataFrame:
     """Replace nulls (not NaN) of ``column`` with ``fallback``, then drop ``fallback``."""
     return df.withColumn(column, F.coalesce(F.col(column), F.col(fallback))).drop(fallback)

@@ -212,8 +212,8 @@ def merge_monthly_summary(raw: DataFrame, cutoff: dt.datetime, table_dir: str) -
     loaded_us = F.unix_micros(F.col(LOADED_AT))
     visible = raw.where(loaded_us <= F.lit(cutoff_us))
     arrived = visible if previous is None else visible.where(loaded_us > F.lit(previous))
-    changed = arrived.where(F.col(CITY).isNotNull()).select(CITY).distinct()
-    rows = visible.join(changed, CITY, "left_semi")
+    changed = arrived.where(F.col(CITY).isNotNull()).select(CITY)
+    rows = cleaning.semi_join_keys(visible, changed, [CITY])
     monthly = summary.monthly_summary(cleaning.clean_observations(rows))
     (monthly.withColumn("city_part", _city_partition(F.col(CITY)))
      .repartition("city_part")

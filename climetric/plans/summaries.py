@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climetric.operators import cleaning, summary
 from climetric.plans import sql_parts
+from climetric.schema import CLEAN_COLUMNS, YEAR
+from climetric.session import scratch_path
 from climetric.sources import tables
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed, filtered and gap-filled observations."""
-    return cleaning.clean_observations(tables.readings(spark, data_dir))
+def clean_observations(spark: SparkSession, data_dir: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """Parsed, filtered and gap-filled observations, written as a table partitioned
+    by Year and read back."""
+    out = output_dir or scratch_path(spark, "clean-observations")
+    clean = cleaning.clean_observations(tables.readings(spark, data_dir))
+    clean.write.mode("overwrite").partitionBy(YEAR).parquet(out)
+    return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
 def city_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +30,11 @@ def city_measure_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.city_measure_means(tables.readings(spark, data_dir))
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows cleaning drops, with the reason."""
-    return cleaning.rejected_rows(tables.readings(spark, data_dir))
+def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rows cleaning drops, with the reason, written to a quarantine table and read back."""
+    out = output_dir or scratch_path(spark, "rejected-rows")
+    cleaning.rejected_rows(tables.readings(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def read_landing_folder(spark: SparkSession, folder: str,
                                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select(FILE_PATH, "__block", "__first_id",
                             F.coalesce(earlier, F.lit(0)).alias("__before"))
-    lines = (text.join(offsets, [FILE_PATH, "__block"])
+    lines = (attach_group_stat(text, offsets, [FILE_PATH, "__block"], how="inner")
              .select(FILE_PATH,
                      (F.col("__before") + F.col("__id") - F.col("__first_id") + 1).alias(LINE_NO),
                      LINE))
