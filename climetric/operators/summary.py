@@ -111,7 +111,7 @@ def monthly_temperature_anomaly(summary: DataFrame, climatology: DataFrame) -> D
     joined = summary.select(YEAR, MONTH, CITY, "AvgTemperature").join(norms, [CITY, MONTH], "left")
     anomaly = F.col("AvgTemperature") - F.col("NormTemperature")
     w = Window.partitionBy(CITY).orderBy(F.isnan("Anomaly").asc_nulls_last(),
-                                         F.col("Anomaly").desc_nulls_last())
+                                         _rank_key("Anomaly").desc_nulls_last())
     return (joined.withColumn("Anomaly", anomaly)
             .withColumn("rank_in_city", F.rank().over(w))
             .select(YEAR, MONTH, CITY, "AvgTemperature", "NormTemperature", "Anomaly",
@@ -183,6 +183,15 @@ def monthly_temperature_pivot(summary: DataFrame) -> DataFrame:
     return wide.select(CITY, YEAR, *[F.col(str(m)).alias(f"m{m:02d}") for m in range(1, 13)])
 
 
+# Ranks compare values to this many decimals, so that values equal in exact
+# arithmetic tie even when floating-point sums differ in the last bits.
+RANK_DECIMALS = 9
+
+
+def _rank_key(column: str):
+    return F.round(F.col(column), RANK_DECIMALS)
+
+
 def _ranked_summary(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("AvgTemperature").isNotNull() & ~F.isnan("AvgTemperature"))
 
@@ -193,7 +202,7 @@ def monthly_city_rank(summary: DataFrame) -> DataFrame:
     w = Window.partitionBy(YEAR, MONTH)
     return ranked.select(
         YEAR, MONTH, CITY, "AvgTemperature",
-        F.rank().over(w.orderBy(F.col("AvgTemperature").desc())).alias("rank"),
+        F.rank().over(w.orderBy(_rank_key("AvgTemperature").desc())).alias("rank"),
         F.count(F.lit(1)).over(w).alias("cities"),
     )
 
@@ -201,9 +210,9 @@ def monthly_city_rank(summary: DataFrame) -> DataFrame:
 def hottest_month_per_city(summary: DataFrame) -> DataFrame:
     """Every (City, Year, Month) whose mean temperature is the city's highest."""
     ranked = _ranked_summary(summary)
-    best = F.max("AvgTemperature").over(Window.partitionBy(CITY))
+    best = F.max(_rank_key("AvgTemperature")).over(Window.partitionBy(CITY))
     return (ranked.withColumn("__best", best)
-            .where(F.col("AvgTemperature") == F.col("__best"))
+            .where(_rank_key("AvgTemperature") == F.col("__best"))
             .select(CITY, YEAR, MONTH, "AvgTemperature"))
 
 

@@ -167,7 +167,7 @@ MONTHLY_TEMPERATURE_ANOMALY_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + _CLIMATOL
   FROM monthly m JOIN climatology c ON m.City = c.City AND m.Month = c.Month
 )
 SELECT *, CAST(rank() OVER (PARTITION BY City ORDER BY coalesce(isnan(Anomaly), false),
-                                                       Anomaly DESC NULLS LAST) AS INTEGER) AS rank_in_city
+                                                       round(Anomaly, 9) DESC NULLS LAST) AS INTEGER) AS rank_in_city
 FROM a"""
 
 STATE_MONTHLY_SUMMARY_SQL = "WITH" + sql_parts.CLEAN_ROWS + """, reg AS (
@@ -207,14 +207,14 @@ FROM monthly GROUP BY City, Year"""
 
 MONTHLY_CITY_RANK_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
 SELECT Year, Month, City, AvgTemperature,
-       CAST(rank() OVER (PARTITION BY Year, Month ORDER BY AvgTemperature DESC) AS INTEGER) AS rank,
+       CAST(rank() OVER (PARTITION BY Year, Month ORDER BY round(AvgTemperature, 9) DESC) AS INTEGER) AS rank,
        count(*) OVER (PARTITION BY Year, Month) AS cities
 FROM monthly WHERE AvgTemperature IS NOT NULL AND NOT isnan(AvgTemperature)"""
 
 HOTTEST_MONTH_PER_CITY_SQL = "WITH" + sql_parts.MONTHLY_SUMMARY + """
 SELECT City, Year, Month, AvgTemperature
 FROM monthly WHERE AvgTemperature IS NOT NULL AND NOT isnan(AvgTemperature)
-QUALIFY AvgTemperature = max(AvgTemperature) OVER (PARTITION BY City)"""
+QUALIFY round(AvgTemperature, 9) = max(round(AvgTemperature, 9)) OVER (PARTITION BY City)"""
 
 WETTEST_DAYS_TOP_K_SQL = "WITH" + sql_parts.KEPT_ROWS + """, days AS (
   SELECT City, Date, max(Rainfall) FILTER (WHERE NOT isnan(Rainfall)) AS Rainfall

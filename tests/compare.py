@@ -30,6 +30,8 @@ def _norm(v, digits: int):
             return "NaN"
         if math.isinf(v):
             return str(v)
+        if abs(v) < 1e-6:
+            return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
