@@ -249,7 +249,10 @@ def export_by_city(raw: DataFrame, output_dir: str) -> DataFrame:
     file_sinks.export_csv_by_key(raw.select(*FIXED_COLUMNS), output_dir, "city_key",
                                  F.lower(F.col(CITY)))
     schema = ", ".join(f"{c} string" for c in FIXED_COLUMNS) + ", city_key string"
-    back = spark.read.schema(schema).option("header", "true").csv(output_dir)
+    # Unquoted empty fields are nulls; a quoted empty field is an empty text.
+    back = (spark.read.schema(schema).option("header", "true").option("nullValue", "\u0001")
+            .csv(output_dir))
+    back = back.select(*[F.when(F.col(c) != "\u0001", F.col(c)).alias(c) for c in back.columns])
     # An empty key and a null key share the default partition folder; the
     # exported City text tells them apart.
     key = F.when(F.col("city_key").isNull() & (F.col(CITY) == ""), F.lit("")).otherwise(
