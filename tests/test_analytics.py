@@ -180,3 +180,42 @@ def test_generator_is_reproducible_and_has_the_stated_shape(spark):
         assert abs(r.tn - 0.02) < 0.01
         assert abs(r.wet - 5.0) < 0.75 and abs(r.dry - 0.5) < 0.075
         assert r.hmin >= 30 and r.hmax <= 95 and r.wmin >= 0
+
+
+def test_sample_data_bootstrap_meets_its_checks(spark, sf001, workdir):
+    from climetric.plans import jobs
+    places = tables.places(spark, sf001)
+    out = f"{workdir}/sample"
+    generated = jobs.bootstrap_sample_data(places, out, seed=42)
+    n_places = places.count()
+    assert generated.count() == n_places * 9497
+    assert generated.select("City", "Date").distinct().count() == n_places * 9497
+    per_city = (generated.withColumn("d", F.to_date("Date")).join(places, "City")
+                .groupBy("City").agg(
+                    F.avg(F.col("Temperature") - synthetic.seasonal_baseline(F.col("d"))
+                          - F.col("temp_offset")).alias("dev"),
+                    *[F.avg(F.col(m).isNull().cast("int")).alias("null_" + m)
+                      for m in ("Temperature", "Rainfall", "Humidity")],
+                    F.avg(F.when(F.month("d").between(6, 9), F.col("Rainfall"))).alias("wet"),
+                    F.avg(F.when(~F.month("d").between(6, 9), F.col("Rainfall"))).alias("dry"))
+                .collect())
+    for r in per_city:
+        assert abs(r.dev) <= 0.2
+        for m in ("Temperature", "Rainfall", "Humidity"):
+            assert abs(r["null_" + m] - 0.02) <= 0.006
+        assert abs(r.wet - 5.0) <= 0.5 and abs(r.dry - 0.5) <= 0.05
+    written = spark.read.option("header", "true").csv(out)
+    assert written.count() == n_places * 9497
+
+
+def test_latest_reading_equals_brute_force(spark, sf001):
+    from climetric.operators import quality
+    raw = tables.readings(spark, sf001)
+    got = {(r.City, r.Date): (r.loaded_at, r.rows)
+           for r in quality.latest_reading_per_city_day(raw).collect()}
+    expected = {}
+    for r in cleaning.kept_observations(raw, extra=("loaded_at",)).collect():
+        key = (r.City, r.Date)
+        latest, rows = expected.get(key, (None, 0))
+        expected[key] = (r.loaded_at if latest is None or r.loaded_at > latest else latest, rows + 1)
+    assert got == expected
