@@ -120,12 +120,15 @@ def stream_event_time_daily_counts(readings: DataFrame, target: str, checkpoint:
     observation day passes; rows later than ``allowed_lateness`` are dropped."""
     spark = readings.sparkSession
     parsed = parse_observation_date(F.col(DATE))
+    # The observation day as the instant of its UTC midnight, so day windows
+    # match calendar days whatever the session time zone.
     kept = (readings.where(parsed.isNotNull() & F.col(CITY).isNotNull())
-            .withColumn("__event", F.to_timestamp(parsed)))
+            .withColumn("__event", F.timestamp_seconds(F.unix_date(parsed).cast("long") * 86400)))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("__w.start")) / 86400).cast("int"))
     counts = (kept.withWatermark("__event", allowed_lateness)
               .groupBy(F.window("__event", "1 day").alias("__w"), CITY)
               .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.to_date(F.col("__w.start")).alias(DATE), CITY, "rows"))
+              .select(day.alias(DATE), CITY, "rows"))
     run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.schema(f"{DATE} date, {CITY} string, rows bigint").parquet(target)
 
