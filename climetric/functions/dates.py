@@ -37,14 +37,15 @@ def days_in_month(year: Column, month: Column) -> Column:
 def parse_observation_date(text: Column) -> Column:
     """The observation day written in ``text``, or null when it does not parse.
 
-    The text must start with exactly four digits (not 0000) followed by '-' or
-    the end; Spark's own date cast then reads the rest (month, day, and after
-    the day a space or 'T' with anything) and rejects impossible days. Both
-    steps are plain string functions, with no regular expression.
+    Spark's own date cast reads exactly these shapes (year, month, day, and
+    after the day a space or 'T' with anything, impossible days rejected) but
+    also allows a sign and longer years; the guard below keeps the year to
+    four digits (a '-' or the end after them, no sign, not year 0). The whole
+    rule is plain string functions, with no regular expression.
     """
     stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    year = F.substring(stripped, 1, 4)
-    four_digit_year = ((F.length(year) == 4) & (F.translate(year, "0123456789", "") == "")
-                       & (year != "0000")
-                       & ((F.length(stripped) == 4) | (F.substring(stripped, 5, 1) == "-")))
-    return F.when(four_digit_year, stripped.try_cast("date"))
+    four_digit_year = (
+        ((F.length(stripped) == 4) | (F.substring(stripped, 5, 1) == "-"))
+        & ~stripped.startswith("+") & ~stripped.startswith("-"))
+    day = stripped.try_cast("date")
+    return F.when(four_digit_year & (F.year(day) >= 1), day)
