@@ -181,3 +181,23 @@ def humidity_rainfall_correlation(raw: DataFrame) -> DataFrame:
     corr = F.try_divide(F.col("__cov"), F.col("__sh") * F.col("__sr"))
     return stats.select(CITY, "pairs", F.when(defined, corr).alias("Correlation"))
 
+
+
+def resolve_city_names(raw: DataFrame, places: DataFrame) -> DataFrame:
+    """Readings with each City replaced by the registry city it names once case,
+    spacing and Unicode form are ignored; names that match no registry city, or
+    more than one, stay as written.
+
+    The mapping is built from distinct names on both sides (a small Python
+    helper computes the name key) and joined back by exact City.
+    """
+    names = raw.where(F.col(CITY).isNotNull()).select(CITY).distinct().withColumn(
+        "__key", name_key(F.col(CITY)))
+    registry = (places.select(F.col(CITY).alias("__canonical"))
+                .withColumn("__key", name_key(F.col("__canonical")))
+                .groupBy("__key").agg(F.min("__canonical").alias("__canonical"),
+                                      F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") == 1).drop("__n"))
+    mapping = names.join(registry, "__key").select(CITY, "__canonical")
+    joined = attach_group_stat(raw, mapping, [CITY])
+    return joined.withColumn(CITY, F.coalesce("__canonical", CITY)).select(*raw.columns)

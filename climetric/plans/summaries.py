@@ -6,11 +6,14 @@ lazy DataFrame (the cleaning step materialises the small per-city means first).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from climetric.operators import cleaning, summary
+from climetric.operators import cleaning, quality, summary
 from climetric.plans import sql_parts
-from climetric.schema import CLEAN_COLUMNS, YEAR
+from climetric.schema import CLEAN_COLUMNS, LOADED_AT, SUMMARY_KEYS, YEAR
 from climetric.session import scratch_path
 from climetric.sources import tables
 
@@ -112,6 +115,46 @@ def wettest_days_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return summary.wettest_days_top_k(kept, k)
 
 
+def resolved_monthly_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary after resolving city name variants (case, spacing,
+    Unicode form) to their registry city, so one city's rows are no longer split
+    over several spellings; unmatched names stay as written."""
+    raw = quality.resolve_city_names(tables.readings(spark, data_dir), tables.places(spark, data_dir))
+    return summary.ordered_summary(summary.monthly_summary(cleaning.clean_observations(raw)))
+
+
+def late_row_revisions(spark: SparkSession, data_dir: str,
+                       published_at: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+                       ) -> DataFrame:
+    """How rows loaded after ``published_at`` revise the monthly summary published
+    at that instant: every (Year, Month, City) that was added, removed or revised,
+    with the published and current figures side by side.
+
+    Both summaries are complete recomputations (a late row moves its city's
+    means and so every month of that city); they meet in one full outer join
+    on the summary keys. Figures are compared to nine decimals.
+    """
+    raw = tables.readings(spark, data_dir)
+    published = raw.where(F.col(LOADED_AT) <= F.lit(published_at))
+    figures = ("AvgTemperature", "TotalRainfall", "AvgHumidity")
+    old = (summary.monthly_summary(cleaning.clean_observations(published))
+           .select(*SUMMARY_KEYS, *[F.col(c).alias("Published" + c) for c in figures],
+                   F.lit(True).alias("__in_old")))
+    new = (summary.monthly_summary(cleaning.clean_observations(raw))
+           .select(*SUMMARY_KEYS, *[F.col(c).alias("Current" + c) for c in figures],
+                   F.lit(True).alias("__in_new")))
+    both = old.join(new, list(SUMMARY_KEYS), "full_outer")
+    in_old = F.coalesce("__in_old", F.lit(False))
+    in_new = F.coalesce("__in_new", F.lit(False))
+    differs = F.lit(False)
+    for c in figures:
+        differs = differs | ~F.round("Published" + c, 9).eqNullSafe(F.round("Current" + c, 9))
+    change = F.when(~in_old, F.lit("added")).when(~in_new, F.lit("removed")).otherwise(F.lit("revised"))
+    return (both.where(~in_old | ~in_new | differs)
+            .select(*SUMMARY_KEYS, change.alias("change"),
+                    *["Published" + c for c in figures], *["Current" + c for c in figures]))
+
+
 # What each job returns, stated in SQL over the stored tables -----------------------------------
 
 CLEAN_OBSERVATIONS_SQL = "WITH" + sql_parts.CLEAN_ROWS + """
@@ -224,3 +267,41 @@ WETTEST_DAYS_TOP_K_SQL = "WITH" + sql_parts.KEPT_ROWS + """, days AS (
   FROM days WHERE Rainfall IS NOT NULL
 )
 SELECT * FROM ranked WHERE rank <= 10"""
+
+_NAME_KEY = ("lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'),"
+             " '\\s+', ' ', 'g'))")
+
+RESOLVED_MONTHLY_CITY_SUMMARY_SQL = f"""
+WITH names AS (SELECT DISTINCT City FROM readings WHERE City IS NOT NULL),
+reg AS (
+  SELECT {_NAME_KEY.format(c='City')} AS k, min(City) AS canonical FROM places
+  GROUP BY k HAVING count(*) = 1
+), mapping AS (
+  SELECT n.City, r.canonical FROM names n JOIN reg r ON {_NAME_KEY.format(c='n.City')} = r.k
+), resolved AS (
+  SELECT r.* REPLACE (coalesce(m.canonical, r.City) AS City)
+  FROM readings r LEFT JOIN mapping m ON r.City = m.City
+),""" + sql_parts.monthly_rows("resolved") + " SELECT * FROM monthly ORDER BY Year, Month, City"
+
+_PUBLISHED = "(SELECT * FROM readings WHERE loaded_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00')"
+
+LATE_ROW_REVISIONS_SQL = f"""
+WITH o AS (SELECT * FROM (WITH{sql_parts.monthly_rows(_PUBLISHED)} SELECT * FROM monthly)),
+n AS (SELECT * FROM (WITH{sql_parts.monthly_rows()} SELECT * FROM monthly)),
+j AS (
+  SELECT coalesce(o.Year, n.Year) AS Year, coalesce(o.Month, n.Month) AS Month,
+         coalesce(o.City, n.City) AS City, o.City IS NOT NULL AS in_old, n.City IS NOT NULL AS in_new,
+         o.AvgTemperature AS PublishedAvgTemperature, o.TotalRainfall AS PublishedTotalRainfall,
+         o.AvgHumidity AS PublishedAvgHumidity, n.AvgTemperature AS CurrentAvgTemperature,
+         n.TotalRainfall AS CurrentTotalRainfall, n.AvgHumidity AS CurrentAvgHumidity
+  FROM o FULL OUTER JOIN n ON o.Year = n.Year AND o.Month = n.Month AND o.City = n.City
+)
+SELECT Year, Month, City,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'revised' END AS change,
+       PublishedAvgTemperature, PublishedTotalRainfall, PublishedAvgHumidity,
+       CurrentAvgTemperature, CurrentTotalRainfall, CurrentAvgHumidity
+FROM j
+WHERE NOT in_old OR NOT in_new
+   OR round(PublishedAvgTemperature, 9) IS DISTINCT FROM round(CurrentAvgTemperature, 9)
+   OR round(PublishedTotalRainfall, 9) IS DISTINCT FROM round(CurrentTotalRainfall, 9)
+   OR round(PublishedAvgHumidity, 9) IS DISTINCT FROM round(CurrentAvgHumidity, 9)"""

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from climetric.plans import jobs
 from climetric.schema import FIXED_COLUMNS, READINGS_SCHEMA

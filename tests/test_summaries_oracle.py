@@ -25,6 +25,8 @@ CASES = [
     ("monthly_city_rank", S.MONTHLY_CITY_RANK_SQL),
     ("hottest_month_per_city", S.HOTTEST_MONTH_PER_CITY_SQL),
     ("wettest_days_top_k", S.WETTEST_DAYS_TOP_K_SQL),
+    ("resolved_monthly_city_summary", S.RESOLVED_MONTHLY_CITY_SUMMARY_SQL),
+    ("late_row_revisions", S.LATE_ROW_REVISIONS_SQL),
 ]
 
 
