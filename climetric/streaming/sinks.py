@@ -3,7 +3,8 @@
 ``KeyedTable`` is an upsert table kept as Parquet: every micro-batch writes its
 changed rows to its own folder, named after the batch id. Replaying a batch
 after a failure overwrites that folder, so retries never duplicate rows, and
-readers take, per key, the row of the latest batch.
+readers take, per key, the row of the latest batch, starting from the newest
+compacted copy of the table.
 """
 
 from __future__ import annotations
@@ -17,28 +18,69 @@ from pyspark.sql.streaming import DataStreamWriter
 from climetric.session import path_exists
 
 BATCH = "batch"
+UPTO = "upto"
 
 
 class KeyedTable:
-    """A Parquet upsert table: per key, the row of the most recent batch wins."""
+    """A Parquet upsert table: per key, the row of the most recent batch wins.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    Layout: ``<path>/log/batch=<id>`` holds each batch's changed rows and
+    ``<path>/base/upto=<id>`` a full copy of the table as of batch ``<id>``,
+    written every ``compact_every`` batches. Readers take the newest base and
+    only the batches after it, so a read costs the table plus recent changes,
+    not the whole history. Nothing is deleted; older folders are just no
+    longer read.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+
+    def _log(self, batch_id: int) -> str:
+        return f"{self.path}/log/{BATCH}={batch_id:020d}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id:020d}")
+        spark = df.sparkSession
+        df.write.mode("overwrite").parquet(self._log(batch_id))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.read(spark, before=batch_id + 1).write.mode("overwrite").parquet(
+                f"{self.path}/base/{UPTO}={batch_id:020d}")
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return path_exists(spark, f"{self.path}/log")
+
+    def _latest_base(self, spark: SparkSession, before: int | None) -> int | None:
+        """The newest complete base strictly before ``before`` (any when None)."""
+        sc = spark.sparkContext
+        root = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
+        fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith(UPTO + "="):
+                continue
+            upto = int(name.split("=", 1)[1])
+            done = fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done and (before is None or upto < before) and (best is None or upto > best):
+                best = upto
+        return best
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows: the latest batch's version of every key (only batches
-        before ``before`` when given, so a replayed batch never sees itself)."""
-        log = spark.read.parquet(self.path)
+        """The current rows: the latest version of every key (only batches before
+        ``before`` when given, so a replayed batch never sees itself)."""
+        log = spark.read.parquet(f"{self.path}/log")
+        values = [c for c in log.columns if c not in self.keys and c != BATCH]
         if before is not None:
             log = log.where(F.col(BATCH) < F.lit(before))
-        values = [c for c in log.columns if c not in self.keys and c != BATCH]
+        upto = self._latest_base(spark, before)
+        if upto is not None:
+            base = (spark.read.parquet(f"{self.path}/base/{UPTO}={upto:020d}")
+                    .withColumn(BATCH, F.lit(upto)))
+            log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(
+                base.select(*log.columns))
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
         return latest.select(*self.keys, *[F.col("__row." + c).alias(c) for c in values])

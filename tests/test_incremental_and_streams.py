@@ -134,3 +134,26 @@ def test_upsert_summary_matches_a_full_recompute(spark, workdir):
     assert sorted(map(str, got.select("Year", "Month", "City", "AvgTemperature", "TotalRainfall",
                                       "AvgHumidity").collect())) == _batch_summary(spark, BATCH1 + BATCH2)
     assert set(READINGS_COLUMNS) >= {"City", "loaded_at"}
+
+
+def test_keyed_table_reads_through_compaction(spark, workdir):
+    from climetric.streaming.sinks import KeyedTable
+    table = KeyedTable(os.path.join(workdir, "keyed"), ["k"], compact_every=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(f"k{(batch_id + i) % 4}", batch_id * 10 + i) for i in range(2)]
+        table.write_batch(spark.createDataFrame(rows, "k string, v bigint"), batch_id)
+        expected.update(dict(rows))
+        got = {r.k: r.v for r in table.read(spark).collect()}
+        assert got == expected, batch_id
+    assert sorted(os.listdir(os.path.join(workdir, "keyed", "base")))[-1].startswith("upto=")
+    earlier = {r.k: r.v for r in table.read(spark, before=3).collect()}
+    replay = {}
+    for batch_id in range(3):
+        replay.update({f"k{(batch_id + i) % 4}": batch_id * 10 + i for i in range(2)})
+    assert earlier == replay
+    counts = KeyedTable(os.path.join(workdir, "counts"), ["k"], compact_every=2)
+    for batch_id in range(5):
+        counts.add_counts(spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint"), batch_id)
+    counts.add_counts(spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint"), 4)
+    assert sorted((r.k or "", r.n) for r in counts.read(spark).collect()) == [("", 10), ("a", 5)]
