@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from climetric.operators import cleaning, quality, summary
 from climetric.plans import sql_parts
-from climetric.schema import CLEAN_COLUMNS, LOADED_AT, SUMMARY_KEYS, YEAR
+from climetric.schema import CLEAN_COLUMNS, LOADED_AT, SUMMARY_KEYS
 from climetric.session import scratch_path
 from climetric.sources import tables
 
 
 def clean_observations(spark: SparkSession, data_dir: str,
                        output_dir: str | None = None) -> DataFrame:
-    """Parsed, filtered and gap-filled observations, written as a table partitioned
-    by Year and read back."""
+    """Parsed, filtered and gap-filled observations, written as a table and read back.
+
+    The table is not partitioned: its readers take whole history (the means
+    span all dates), and a partitioned write would sort every task's rows.
+    """
     out = output_dir or scratch_path(spark, "clean-observations")
-    clean = cleaning.clean_observations(tables.readings(spark, data_dir))
-    clean.write.mode("overwrite").partitionBy(YEAR).parquet(out)
+    cleaning.clean_observations(tables.readings(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
