@@ -15,7 +15,7 @@ from climetric.functions.dates import DATE_PATTERN, parse_observation_date
 _RULE = re.compile(DATE_PATTERN.replace(r"\d", "[0-9]"))
 
 
-def reference(text: str | None) -> dt.date | None:
+def by_the_rule(text: str | None) -> dt.date | None:
     if text is None:
         return None
     m = _RULE.match(text.strip(" \t\n\r\f\v"))
@@ -46,4 +46,4 @@ texts = st.one_of(
 def test_parser_matches_the_rule(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
     got = [r[0] for r in df.select(parse_observation_date(F.col("t"))).collect()]
-    assert got == [reference(t) for t in batch]
+    assert got == [by_the_rule(t) for t in batch]
