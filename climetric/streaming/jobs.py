@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetric.functions.dates import parse_observation_date
+from climetric.operators.cleaning import attach_group_stat, semi_join_keys
 from climetric.operators.quality import utc_day
 from climetric.schema import (
     CITY, DATE, HUMIDITY, LOADED_AT, MEASURES, MONTH, NULL_THRESHOLD_PCT, RAINFALL,
@@ -64,9 +65,9 @@ def stream_landing_ingest(listing: DataFrame, lines: DataFrame, target: str,
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(landing.is_input_file(F.col("file_path"))).select(
             "file_path", "modified_at")
-        rows = (landing.fixed_schema_read(lines.join(files.select("file_path"), "file_path",
-                                                     "left_semi"))
-                .join(files, "file_path")
+        arrived = semi_join_keys(lines, files, ["file_path"])
+        rows = (attach_group_stat(landing.fixed_schema_read(arrived), files, ["file_path"],
+                                  how="inner")
                 .withColumn(LOADED_AT, F.col("modified_at")).drop("modified_at"))
         table.write_batch(rows, batch_id)
 
@@ -225,8 +226,7 @@ def stream_monthly_summary(readings: DataFrame, target: str, checkpoint: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partials.write_batch(batch, batch_id)
-        touched = batch.select(CITY).distinct()
-        current = partials.read(spark).join(touched, CITY, "left_semi")
+        current = semi_join_keys(partials.read(spark), batch, [CITY])
         monthly.write_batch(summary_from_partials(current), batch_id)
 
     run_available(_month_partials(readings).writeStream.outputMode("update")
