@@ -146,3 +146,19 @@ def test_header_and_read_by_header(spark, folder):
     values = landing.read_by_header(files, lines).where(
         F.col("file_path").endswith("tokens.csv") & (F.col("column_name") == "Rainfall"))
     assert sorted((r.line_no, r.value) for r in values.collect())[:3] == [(2, None), (3, None), (4, "1")]
+
+
+def test_missing_folder_fails_the_run(spark, workdir):
+    with pytest.raises(FileNotFoundError):
+        jobs.daily_run_main(spark, os.path.join(workdir, "nowhere"), os.path.join(workdir, "out"),
+                            dt.date(2024, 5, 1))
+
+
+def test_range_quarantine_splits_every_row_once(spark, sf001, workdir):
+    from climetric.plans import observations
+    from climetric.sources import tables
+    out = os.path.join(workdir, "ranges")
+    failing = observations.reading_range_quarantine(spark, sf001, out)
+    plausible = spark.read.parquet(os.path.join(out, "plausible"))
+    assert failing.count() + plausible.count() == tables.readings(spark, sf001).count()
+    assert failing.where(F.size("failed") == 0).count() == 0
