@@ -26,6 +26,7 @@ from climetric.functions.text import (
     strip_carriage_return,
 )
 from climetric.operators.cleaning import attach_group_stat
+from climetric.session import materialize
 from climetric.schema import FIXED_COLUMNS, MEASURES, NULL_THRESHOLD_PCT, REQUIRED_COLUMNS
 
 log = logging.getLogger("climetric.landing")
@@ -188,33 +189,50 @@ def read_by_header(files: DataFrame, lines: DataFrame) -> DataFrame:
                            missing_to_null(field_at(F.col("__f"), pos)).alias("value"))
 
 
-def null_profile_by_file(files: DataFrame, lines: DataFrame,
-                         required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
-    """Per input file and required column named in its header: rows, missing values,
-    their percentage and whether it exceeds the audit threshold."""
-    headers = file_headers(files, lines).where(F.col("columns").isNotNull())
+def file_profile(files: DataFrame, lines: DataFrame,
+                 required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """One row per input file: its header ``columns`` (null for a zero-byte file),
+    data ``rows``, and ``missing_<i>`` values for each required column, in one
+    pass over the data lines. Materialised, since the audit reads it several times.
+    """
+    headers = file_headers(files, lines)
+    named = headers.where(F.col("columns").isNotNull()).select(FILE_PATH, "columns")
+    joined = (attach_group_stat(data_lines(lines), named, [FILE_PATH], how="inner")
+              .withColumn("__f", csv_fields(F.col(LINE))))
     positions = {c: F.array_position(F.col("columns"), c).cast("int") for c in required}
-    joined = _with_header(files, lines).withColumn("__f", csv_fields(F.col(LINE)))
     missing = [F.count_if((positions[c] > 0)
                           & missing_to_null(field_at(F.col("__f"), positions[c])).isNull())
-               .alias("__m" + str(i)) for i, c in enumerate(required)]
+               .alias(f"missing_{i}") for i, c in enumerate(required)]
     counts = joined.groupBy(FILE_PATH).agg(F.count(F.lit(1)).alias("rows"), *missing)
-    per_file = headers.select(FILE_PATH, "columns").join(counts, FILE_PATH, "left")
+    profile = headers.select(FILE_PATH, "columns").join(counts, FILE_PATH, "left").select(
+        FILE_PATH, "columns", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        *[F.coalesce(f"missing_{i}", F.lit(0)).cast("bigint").alias(f"missing_{i}")
+          for i in range(len(required))])
+    return materialize(profile, "file-profile")
+
+
+def _null_profile(profile: DataFrame, required: tuple[str, ...]) -> DataFrame:
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.array_position(F.col("columns"), c) > 0).alias("present"),
-                 F.coalesce(F.col("__m" + str(i)), F.lit(0)).alias("missing"))
+                 F.col(f"missing_{i}").alias("missing"))
         for i, c in enumerate(required)])
-    long = (per_file.select(FILE_PATH, F.coalesce("rows", F.lit(0)).alias("rows"),
-                            F.inline(entries))
-            .where("present"))
+    long = (profile.where(F.col("columns").isNotNull())
+            .select(FILE_PATH, "rows", F.inline(entries)).where("present"))
     pct = F.when(F.col("rows") > 0, F.lit(100.0) * F.col("missing") / F.col("rows"))
     return long.select(
-        FILE_PATH, "column_name", F.col("rows").cast("bigint").alias("rows"),
-        F.col("missing").cast("bigint").alias("missing"), pct.alias("missing_pct"),
+        FILE_PATH, "column_name", "rows", "missing", pct.alias("missing_pct"),
         F.coalesce(pct > F.lit(NULL_THRESHOLD_PCT), F.lit(False)).alias("over_threshold"))
 
 
+def null_profile_by_file(files: DataFrame, lines: DataFrame,
+                         required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """Per input file and required column named in its header: rows, missing values,
+    their percentage and whether it exceeds the audit threshold. When a header
+    names a column twice, its first occurrence counts."""
+    return _null_profile(file_profile(files, lines, required), required)
+
+
 def missing_columns(files: DataFrame, lines: DataFrame,
                     required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Per input file, the required names its header lacks, sorted (all of them for
@@ -225,30 +243,51 @@ def missing_columns(files: DataFrame, lines: DataFrame,
         FILE_PATH, F.array_sort(F.array_except(need, have)).alias("missing"))
 
 
-def missing_column_issues(files: DataFrame, lines: DataFrame,
-                          required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
-    """'<file>: Missing columns A, B' for each input file lacking required columns."""
-    return (missing_columns(files, lines, required).withColumnRenamed("missing", "__missing")
+def _missing_column_issues(profile: DataFrame, required: tuple[str, ...]) -> DataFrame:
+    need = F.array(*[F.lit(c) for c in required])
+    have = F.coalesce(F.col("columns"), F.array().cast("array<string>"))
+    return (profile.select(FILE_PATH, F.array_sort(F.array_except(need, have)).alias("__missing"))
             .where(F.size("__missing") > 0)
             .select(F.concat(file_name(F.col(FILE_PATH)), F.lit(": Missing columns "),
                              F.array_join("__missing", ", ")).alias("issue")))
 
 
-def null_rate_issues(files: DataFrame, lines: DataFrame,
-                     threshold_pct: float = NULL_THRESHOLD_PCT) -> DataFrame:
-    """'<file>: <column> has <p>% missing values' above the threshold, p to one
-    decimal with ties to even."""
-    profile = null_profile_by_file(files, lines)
-    return (profile.where((F.col("rows") > 0) & (F.col("missing_pct") > F.lit(threshold_pct)))
+def _null_rate_issues(profile: DataFrame, required: tuple[str, ...],
+                      threshold_pct: float) -> DataFrame:
+    return (_null_profile(profile, required)
+            .where((F.col("rows") > 0) & (F.col("missing_pct") > F.lit(threshold_pct)))
             .select(F.concat(file_name(F.col(FILE_PATH)), F.lit(": "), F.col("column_name"),
                              F.lit(" has "), F.format_number("missing_pct", 1),
                              F.lit("% missing values")).alias("issue")))
 
 
-def quality_report(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row: total data rows over the inputs and the sorted list of issues."""
-    counts = file_row_counts(files, lines).select("rows", F.lit(None).cast("string").alias("issue"))
-    issues = (missing_column_issues(files, lines).unionByName(null_rate_issues(files, lines))
+def missing_column_issues(files: DataFrame, lines: DataFrame,
+                          required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """'<file>: Missing columns A, B' for each input file lacking required columns
+    (a zero-byte file lacks them all)."""
+    return _missing_column_issues(file_headers(files, lines), required)
+
+
+def null_rate_issues(files: DataFrame, lines: DataFrame,
+                     threshold_pct: float = NULL_THRESHOLD_PCT,
+                     required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """'<file>: <column> has <p>% missing values' above the threshold, p to one
+    decimal with ties to even."""
+    return _null_rate_issues(file_profile(files, lines, required), required, threshold_pct)
+
+
+def quality_report(files: DataFrame, lines: DataFrame,
+                   required: tuple[str, ...] = REQUIRED_COLUMNS,
+                   threshold_pct: float = NULL_THRESHOLD_PCT) -> DataFrame:
+    """One row: total data rows over the inputs and the sorted list of issues.
+
+    Everything comes from one profile of the files (one pass over the data
+    lines), so the audit reads the landing text once.
+    """
+    profile = file_profile(files, lines, required)
+    counts = profile.select("rows", F.lit(None).cast("string").alias("issue"))
+    issues = (_missing_column_issues(profile, required)
+              .unionByName(_null_rate_issues(profile, required, threshold_pct))
               .select(F.lit(0).cast("bigint").alias("rows"), "issue"))
     return counts.unionByName(issues).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
