@@ -21,7 +21,8 @@ _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"),
+                  F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _unquote(field: Column) -> Column:
@@ -66,7 +67,7 @@ def missing_to_null(text: Column) -> Column:
 
 def file_name(path: Column) -> Column:
     """The text after the last '/' of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def _name_key(name: str | None) -> str | None:
