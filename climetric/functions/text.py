@@ -12,11 +12,12 @@ from pyspark.sql import types as T
 from climetric.schema import MISSING_TOKENS
 
 # A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'(?s)^".*"$'
+# the line lies outside any quoted field. (\z is the very end of the text; $
+# would also match before a final carriage return.)
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_QUOTED = r'(?s)^".*"\z'
 # A plain decimal number: optional sign, digits with an optional fraction.
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_carriage_return(line: Column) -> Column:
