@@ -47,7 +47,7 @@ def test_small_text_helpers(spark):
     assert _one(spark, strip_carriage_return, "a\rb") == "a\rb"
     assert _one(spark, file_name, "/landing/weather/_x.csv") == "_x.csv"
     # Made-up names: composed and decomposed accents, spacing and case.
-    names = ["  Marél   Rosan ", "MARÉL ROSAN", "marél rosan", "Straße"]
+    names = ["  Marél   Rosan ", "MARÉL ROSAN", "mare\u0301l rosan", "Straße"]
     keys = [r[0] for r in spark.createDataFrame([(n,) for n in names], "t string")
             .select(name_key(F.col("t"))).collect()]
     assert keys[:3] == ["marél rosan"] * 3 and keys[3] == "strasse"
