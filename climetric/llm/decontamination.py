@@ -87,7 +87,7 @@ class BenchmarkIndex:
         counts, size = found.counts, LEAST_WORDS
         self.sizes: list[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]] = []
         while len(counts) and size <= counts.max():
-            above = max(size + 1, size * 5 // 4)
+            above = size * 3 // 2
             items = np.flatnonzero((counts >= size) & (counts < above))
             if len(items):
                 tables = []
@@ -124,10 +124,16 @@ class BenchmarkIndex:
                 low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
                 for at in np.flatnonzero(high > low):
                     seen.update((int(starts[at]), int(x)) for x in items[low[at]:high[at]])
-            for start, item in sorted(seen):
+            targets = {x: self.hashes[self.first[x]:self.first[x + 1]] for _, x in seen}
+            whole = {(start, item): np.array_equal(hashes[start:start + len(targets[item])], targets[item])
+                     for start, item in seen}
+            # Unedited passages first: windows beside one need no comparison then.
+            for start, item in sorted(seen, key=lambda x: (not whole[x], x)):
                 text = int(np.searchsorted(words.first, start, "right")) - 1
-                target = self.hashes[self.first[item]:self.first[item + 1]]
+                target = targets[item]
                 limit = int(EDITS * len(target))
+                if best.get((text, item), (1,))[0] == 0:
+                    continue
                 stop = min(words.first[text + 1], start + len(target) + limit)
                 edits, length = edit_distance(target, hashes[start:stop], limit)
                 found = (edits, start - int(words.first[text]), length)
