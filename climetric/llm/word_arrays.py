@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 #: Text bytes that one step handles; larger batches are cut between texts.
 STEP_BYTES = 2_000_000
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SPACES = b"\t\n\v\f\r "
 #: A random 64-bit value for every byte.
 LETTERS = np.random.Generator(np.random.PCG64(20240607)).integers(
     0, 2**64, size=256, dtype=np.uint64)
@@ -112,9 +111,16 @@ class Words:
 
 
 def words_of(texts: pa.Array) -> Words:
+    return pieces_of(texts, _SPACES)
+
+
+def pieces_of(texts: pa.Array, separators: bytes) -> Words:
+    """Like ``words_of``, for texts parted by any of some ASCII characters."""
     data, offsets = utf8(texts)
+    parts = np.zeros(256, dtype=bool)
+    parts[list(separators)] = True
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(parts[data], out=inside[1:-1])
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = np.unique(offsets[1:-1])
