@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from climetric.session import materialize
+from climetric.session import scratch_path
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _round_end(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The links as a stored table, and a summary that differs when they differ."""
-    stored = materialize(edges, "component-links")
-    mixed = F.xxhash64("u", "v")
-    return stored, tuple(stored.agg(F.count(F.lit(1)), F.bit_xor(mixed),
-                                    F.sum(F.shiftright(mixed, 20))).first())
+    spark, path = edges.sparkSession, scratch_path(edges.sparkSession, "component-links")
+    mixed, seen = F.xxhash64("u", "v"), Observation()
+    edges.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(mixed, 24)).alias("high"),
+                  F.sum(mixed.bitwiseAND(0xFFFFFF)).alias("low")).write.parquet(path)
+    return spark.read.schema(edges.schema).parquet(path), tuple(seen.get.values())
