@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         far = (both.join(least, "u").where("v > u")
-               .select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct())
+               .select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v"))
         near = far.groupBy("u").agg(F.min("v").alias("m"))
         edges, after = _round_end(
             far.join(near, "u").select(F.explode(F.array(
