@@ -20,15 +20,15 @@ import base64
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from climetric.llm.word_arrays import LETTERS, mixed, pieces_of, runs, span_hashes, steps, words_of
 
 EXACT_PLACES, COUNT_PLACES = 4, 256
+#: Text bytes fingerprinted in one step.
+STEP_BYTES = 500_000
 _BYTES = 8 * EXACT_PLACES + 2 * COUNT_PLACES
 
 
@@ -76,30 +76,37 @@ def combined(fingerprint: str, other: str, sign: int = 1) -> str:
     return base64.b64encode(b"".join(x.tobytes() for x in parts)).decode()
 
 
-def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """The table with a fingerprint of some text columns: ``columns`` maps each text column to
-    the name of its fingerprint, which replaces a column of that name."""
-    held = texts.drop(*columns.values())
+def likeness(one: Sequence[str], other: Sequence[str]) -> np.ndarray:
+    """How much of their word pairs two fingerprints share, from 0 to 1; equal ones give 1."""
+    exact, counts = from_text(one)
+    exact_other, counts_other = from_text(other)
+    a, b = counts.astype(float), counts_other.astype(float)
+    size = (a * a).sum(1) + (b * b).sum(1)
+    alike = np.clip(2 * (a * b).sum(1) / np.maximum(size, 1), 0, 1)
+    return np.where((exact == exact_other).all(1), 1.0, alike)
+
+
+def add_fingerprints(texts: DataFrame, columns: dict[str, str],
+                     compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """The table with fingerprints of some text columns, and the likeness of pairs of them.
+
+    ``columns`` maps each text column to the name of its fingerprint; ``compared`` maps the
+    name of a likeness to two text columns. New columns replace those of the same name.
+    """
+    compared = compared or {}
+    held = texts.drop(*columns.values(), *compared)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             longest = max(columns, key=lambda x: batch.column(x).nbytes)
-            for begin, end in steps(batch.column(longest)):
+            for begin, end in steps(batch.column(longest), STEP_BYTES):
                 part = batch.slice(begin, end - begin)
-                found = [pa.array(to_text(vectors(part.column(x))), pa.string()) for x in columns]
-                yield pa.RecordBatch.from_arrays([*part.columns, *found],
-                                                 names=[*part.schema.names, *columns.values()])
+                found = {x: to_text(vectors(part.column(x))) for x in columns}
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(found[x], pa.string()) for x in columns),
+                     *(pa.array(likeness(found[x], found[y])) for x, y in compared.values())],
+                    names=[*part.schema.names, *columns.values(), *compared])
 
     return held.mapInArrow(add, StructType(
-        held.schema.fields + [StructField(x, StringType()) for x in columns.values()]))
-
-
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
-    """How much of their word pairs two fingerprints share, from 0 to 1; equal ones give 1."""
-    exact, counts = from_text(one)
-    exact_other, counts_other = from_text(other)
-    a, b = counts.astype(float), counts_other.astype(float)
-    size = (a * a).sum(1) + (b * b).sum(1)
-    alike = np.clip(2 * (a * b).sum(1) / np.maximum(size, 1), 0, 1)
-    return pd.Series(np.where((exact == exact_other).all(1), 1.0, alike))
+        held.schema.fields + [StructField(x, StringType()) for x in columns.values()]
+        + [StructField(x, DoubleType()) for x in compared]))

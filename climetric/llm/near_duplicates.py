@@ -120,8 +120,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         "row", F.monotonically_increasing_id()), "fingerprints")
     texts = prints.where("whole is not null").groupBy("whole", "second").agg(F.min("row").alias("row"))
     texts = materialize(texts, "distinct-texts")
-    links = _links(prints, texts, similarity)
-    classes = connected_components(links)
+    classes = _classes(prints, texts, similarity)
     # Text without words has no entry in texts, and so is a class of its own row.
     rows = (prints.select("row", "doc_id", "text_hash", "whole", "second")
             .join(texts.select("whole", "second", F.col("row").alias("node")), ["whole", "second"], "left")
@@ -134,8 +133,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         (F.col("row") == F.col("best.row")).alias("keep"))
 
 
-def _links(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links between different texts (columns row and hub) that join up all their classes."""
+def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The class (component) of every different text (node) that is linked to another."""
     values = materialize(
         prints.select("row", "bands").join(texts.select("row"), "row")
         .select("row", F.posexplode("bands").alias("band", "value")), "bands")
@@ -143,30 +142,38 @@ def _links(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     values = materialize(values.join(shared, ["band", "value"]), "shared-bands")
     held = materialize(prints.select("row", "runs").join(values.select("row").distinct(), "row"),
                        "candidate-runs")
-    links, found, turn = None, 1, 0
-    while found:
-        members = values
-        if links is not None:
-            members = values.join(connected_components(links).withColumnRenamed("node", "row"),
-                                  "row", "left")
-        members = members.withColumn("class", F.coalesce("component", "row") if links is not None
-                                     else F.col("row"))
+    other = held.select(F.col("row").alias("hub"), F.col("runs").alias("hub_runs"))
+    common = F.size(F.array_intersect("runs", "hub_runs"))
+    members, classes, turn = values.withColumn("class", F.col("row")), None, 0
+    while True:
         order = F.xxhash64("row", "band", F.lit(turn))
         hubs = (members.groupBy("band", "value")
                 .agg(F.min_by(F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class")),
                               order).alias("h"), F.min("class").alias("low"), F.max("class").alias("high"))
                 .where("low != high").select("band", "value", "h.*"))
         pairs = (members.join(hubs, ["band", "value"]).where("class != hub_class")
-                 .select(F.greatest("row", "hub").alias("row"), F.least("row", "hub").alias("hub"))
-                 .distinct())
-        other = held.select(F.col("row").alias("hub"), F.col("runs").alias("hub_runs"))
-        common = F.size(F.array_intersect("runs", "hub_runs"))
-        new, found = materialize_counted(
+                 .select("row", "hub", "class", "hub_class").distinct())
+        links, found = materialize_counted(
             pairs.join(held, "row").join(other, "hub")
             .where(common >= similarity * (F.size("runs") + F.size("hub_runs") - common))
-            .select("row", "hub"), "near-links")
-        links, turn = new if links is None else links.union(new), turn + 1
-    return links
+            .select("class", "hub_class"), "near-links")
+        if not found:
+            break
+        # Links join whole classes, so each turn's graph is only as large as what it found.
+        merged = connected_components(links)
+        if classes is None:
+            classes = merged
+        else:
+            joined = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+            moved = classes.join(joined, "component", "left").select(
+                "node", F.coalesce("into", "component").alias("component"))
+            classes = materialize(moved.union(merged.join(classes, "node", "left_anti")), "classes")
+        members = materialize(values.join(classes.withColumnRenamed("node", "row"), "row", "left")
+                              .select("row", "band", "value", F.coalesce("component", "row").alias("class")),
+                              "classed-bands")
+        turn += 1
+    return classes if classes is not None else texts.select(
+        F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
