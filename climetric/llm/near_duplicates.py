@@ -37,6 +37,8 @@ SIMILARITY = 0.8
 #: A pair at similarity 0.8 shares at least one of 25 bands with probability 0.99995.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Hubs per band value from the second turn on.
+LATER_HUBS = 12
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, text_of: np.ndarray,
@@ -146,11 +148,14 @@ def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     common = F.size(F.array_intersect("runs", "hub_runs"))
     members, classes, turn = values.withColumn("class", F.col("row")), None, 0
     while True:
-        order = F.xxhash64("row", "band", F.lit(turn))
+        # One hub settles most texts; the few left are compared with several at once.
+        member = F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class"))
+        chosen = [F.min_by(member, F.xxhash64("row", "band", F.lit(turn), F.lit(i)))
+                  for i in range(LATER_HUBS if turn else 1)]
         hubs = (members.groupBy("band", "value")
-                .agg(F.min_by(F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class")),
-                              order).alias("h"), F.min("class").alias("low"), F.max("class").alias("high"))
-                .where("low != high").select("band", "value", "h.*"))
+                .agg(F.array(*chosen).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high"))
+                .where("low != high").select("band", "value", F.explode(F.array_distinct("hubs")).alias("h"))
+                .select("band", "value", "h.*"))
         pairs = (members.join(hubs, ["band", "value"]).where("class != hub_class")
                  .select("row", "hub", "class", "hub_class").distinct())
         links, found = materialize_counted(
