@@ -9,6 +9,8 @@ distance then filters the candidates.
 
 from __future__ import annotations
 
+import itertools
+
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from climetric.functions.geo import EARTH_RADIUS_KM, haversine_km
 from climetric.functions.synthetic import seasonal_baseline
 from climetric.operators.cleaning import attach_group_stat, kept_observations
 from climetric.schema import CITY, DATE, TEMPERATURE
+from climetric.operators.graph import connected_components
 from climetric.session import materialize
 
 
@@ -94,29 +97,13 @@ def neighbor_temperature_check(raw: DataFrame, places: DataFrame, radius_km: flo
             .select(CITY, DATE, TEMPERATURE, "NeighborMean", "neighbors"))
 
 
-def station_regions(places: DataFrame, radius_km: float = 50.0,
-                    max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the nearby-city graph, labelled by their smallest City.
-
-    Each round gives every city the smallest label among itself and its
-    neighbours; labels are materialised in the checkpoint folder every round,
-    and the loop stops when no label changes.
-    """
-    edges = materialize(directed_edges(nearby_city_pairs(places, radius_km)))
-    labels = materialize(places.select(CITY).distinct().withColumn("RegionId", F.col(CITY)))
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed(CITY, "Neighbor")
-                              .withColumnRenamed("RegionId", "__offer"), "Neighbor")
-                   .groupBy(CITY).agg(F.min("__offer").alias("__offer")))
-        updated = materialize(
-            labels.join(offered, CITY, "left").select(
-                CITY, F.least(F.col("RegionId"), F.coalesce("__offer", "RegionId"))
-                .alias("RegionId")))
-        changed = (updated.join(labels.withColumnRenamed("RegionId", "__old"), CITY)
-                   .where(F.col("RegionId") != F.col("__old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+def station_regions(places: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """Connected components of the nearby-city graph, labelled by their smallest City."""
+    edges = directed_edges(nearby_city_pairs(places, radius_km)).select(CITY, "Neighbor")
+    linked = connected_components(edges)
+    labels = materialize(places.select(CITY).distinct()
+                         .join(linked, F.col(CITY) == F.col("node"), "left")
+                         .select(CITY, F.coalesce("component", CITY).alias("RegionId")))
     sizes = labels.groupBy("RegionId").agg(F.count(F.lit(1)).alias("region_size"))
     return labels.join(sizes, "RegionId").select(CITY, "RegionId", "region_size")
 
@@ -152,8 +139,7 @@ def seasonal_residuals(clean: DataFrame, places: DataFrame) -> DataFrame:
                          (F.col(TEMPERATURE) - baseline - F.col("temp_offset")).alias("Residual"))
 
 
-def iterative_neighbor_fill(raw: DataFrame, places: DataFrame, radius_km: float = 50.0,
-                            max_rounds: int = 100) -> DataFrame:
+def iterative_neighbor_fill(raw: DataFrame, places: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """Fill registered city-days that have rows but no usable temperature from the
     same-day mean of nearby cities, round after round, until nothing new is filled.
 
@@ -167,7 +153,7 @@ def iterative_neighbor_fill(raw: DataFrame, places: DataFrame, radius_km: float
         CITY, DATE, TEMPERATURE,
         F.when(F.col(TEMPERATURE).isNotNull(), F.lit(0)).alias("filled_round"),
         F.lit(None).cast("bigint").alias("NeighborCount")))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         known = state.where(F.col(TEMPERATURE).isNotNull()).select(
             F.col(CITY).alias("Neighbor"), DATE, F.col(TEMPERATURE).alias("__nt"))
         gaps = state.where(F.col(TEMPERATURE).isNull()).select(CITY, DATE)

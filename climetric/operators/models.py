@@ -28,21 +28,38 @@ def _usable(column: str) -> Column:
 
 # Forecast ------------------------------------------------------------------------------------
 
+#: Years before the target year on which the ways to forecast are compared.
+BACKTEST_YEARS = 5
+
+
+def _levels(train: DataFrame) -> DataFrame:
+    """Per city and calendar month: mean and median of the monthly means."""
+    return train.groupBy(CITY, MONTH).agg(F.avg("AvgTemperature").alias("__mean"),
+                                          F.median("AvgTemperature").alias("__median"))
+
+
 def temperature_forecast(summary: DataFrame, target_year: int = 2024,
                          min_history: int = 24) -> DataFrame:
     """Forecast each city's monthly mean temperature for ``target_year``.
 
-    The model is the median, over the training years, of the city's mean
-    temperature in that calendar month; the median resists months distorted by
-    sensor codes. A month without history falls back to the city's median over
-    all training months. Only cities with at least ``min_history`` earlier
-    months, and target months whose actual mean is not NaN, are forecast.
+    The forecast is the mean or the median, over the training years, of the city's mean
+    temperature in that calendar month: the median resists months distorted by sensor
+    codes, the mean is steadier where there are few years. The median is used only if it had
+    the smaller error in each of the last ``BACKTEST_YEARS`` training years, forecast from
+    the years before them. A month without history falls back to the city's level over all training months. Only
+    cities with at least ``min_history`` earlier months, and target months whose actual mean
+    is not NaN, are forecast.
     """
     history = summary.where(F.col(YEAR) < target_year)
     eligible = (history.groupBy(CITY).agg(F.count(F.lit(1)).alias("__months"))
                 .where(F.col("__months") >= min_history).select(CITY))
-    train = history.where(_usable("AvgTemperature"))
-    by_month = train.groupBy(CITY, MONTH).agg(F.median("AvgTemperature").alias("__m"))
+    train = materialize(history.where(_usable("AvgTemperature")), "forecast-history")
+    recent = F.col(YEAR) >= target_year - BACKTEST_YEARS
+    error = {x: F.avg(F.abs(F.col("AvgTemperature") - F.col(x))) for x in ("__mean", "__median")}
+    steady = (train.where(recent).join(_levels(train.where(~recent)), [CITY, MONTH]).groupBy(YEAR)
+              .agg((error["__median"] < error["__mean"]).alias("better")).agg(F.min("better")).first()[0])
+    best = "__median" if steady else "__mean"
+    by_month = _levels(train).select(CITY, MONTH, F.col(best).alias("__m"))
     by_city = train.groupBy(CITY).agg(F.median("AvgTemperature").alias("__c"))
     targets = (summary.where((F.col(YEAR) == target_year) & ~F.isnan("AvgTemperature"))
                .select(CITY, MONTH).distinct()
@@ -229,6 +246,8 @@ def climate_clusters(climatology: DataFrame, k: int = 6, seed: int = 42,
             break
         centres = new
         assigned = materialize(_assign(vectors, centres), "climate-assign")
+    else:
+        raise RuntimeError(f"no fixed point within {max_iter} rounds; raise max_iter")
     return assigned.select(CITY, "Cluster")
 
 
@@ -238,10 +257,10 @@ def reading_anomaly_scores(kept_with_source: DataFrame, limit: float = 4.0) -> D
     """Score each kept reading by how unusual its measures are for its city and month.
 
     For each measure, a plausible value's z-score against the (City, Month)
-    mean and standard deviation of plausible values; the score is the root
-    mean square of the available z-scores. A measure that is NaN or outside
-    its plausible range counts as a z-score of ``limit`` (a faulty sensor).
-    ``flagged`` marks scores above ``limit``.
+    mean and standard deviation of plausible values; the score is the largest of
+    them, without its sign. A value that is NaN or outside its plausible range comes
+    from a faulty sensor: it scores twice ``limit`` and is flagged, as is any score
+    above ``limit``. A row without measures has no score and is not flagged.
     """
     def plausible(m: str) -> Column:
         low, high = PLAUSIBLE_RANGES[m]
@@ -256,15 +275,12 @@ def reading_anomaly_scores(kept_with_source: DataFrame, limit: float = 4.0) -> D
         z = F.when(F.col("__sd_" + m) > 0,
                    (plausible(m) - F.col("__mu_" + m)) / F.col("__sd_" + m))
         bad = F.col(m).isNotNull() & plausible(m).isNull()
-        zs.append(F.when(bad, F.lit(limit)).otherwise(z))
-    squares = [F.when(z.isNotNull(), z * z) for z in zs]
-    count = sum((F.when(z.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for z in zs), F.lit(0))
-    total = sum((F.coalesce(s, F.lit(0.0)) for s in squares), F.lit(0.0))
-    score = F.when(count > 0, F.sqrt(total / count))
+        zs.append(F.when(bad, F.lit(2 * limit)).otherwise(F.abs(z)))
+    score = F.greatest(*zs)
     extra = [c for c in READINGS_COLUMNS
              if c in kept_with_source.columns and c not in (CITY, DATE)]
     return joined.select(CITY, DATE, *extra, score.alias("score"),
-                         (score > F.lit(limit)).alias("flagged"))
+                         F.coalesce(score > F.lit(limit), F.lit(False)).alias("flagged"))
 
 
 # Seasonal decomposition ----------------------------------------------------------------------

@@ -7,13 +7,12 @@ they run map-side like any other aggregate and keep bounded memory per group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climetric.functions.synthetic import keyed_uniform
 from climetric.schema import CITY, DATE, MONTH, TEMPERATURE, YEAR
+from climetric.session import materialize
 
 # Quantile summaries keep rank error below n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
@@ -44,21 +43,22 @@ def heavy_hitter_cities(raw: DataFrame, share: float = 0.01) -> DataFrame:
     Counts come from one partial aggregate, so they are exact; the total is a
     sum over the per-city counts, one row per city.
     """
-    counts = raw.groupBy(CITY).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return (counts.withColumn("Share", F.col("rows") / total)
+    counts = materialize(raw.groupBy(CITY).agg(F.count(F.lit(1)).alias("rows")), "city-rows")
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    return (counts.withColumn("Share", F.col("rows") / F.lit(float(total)))
             .where(F.col("Share") >= F.lit(share))
             .select(CITY, "rows", "Share"))
 
 
-def stratified_sample(df: DataFrame, identity: Sequence[Column], fraction: float = 0.01,
-                      seed: int = 42) -> DataFrame:
+def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    The draw is a keyed hash of the seed and the row's identity (for a stored
-    table: its file and row index), so the sample is the same whatever the
-    cluster layout, and repeated rows are drawn separately. Every group,
-    whatever its size, is sampled at the same rate.
+    The draw is a keyed hash of the seed, the row's values and, among equal rows, the
+    copy's number, so the same rows give the same sample however they are stored or
+    spread over the cluster. Every group, whatever its size, is sampled at the same rate.
     """
-    u = keyed_uniform(seed, list(identity), "sample")
-    return df.where(u < F.lit(float(fraction)))
+    values = [F.col(c) for c in df.columns]
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
+    u = keyed_uniform(seed, [*values, F.col("__copy")], "sample")
+    return numbered.where(u < F.lit(float(fraction))).select(*df.columns)

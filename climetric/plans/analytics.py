@@ -27,10 +27,8 @@ def heavy_hitter_cities(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                               seed: int = 42) -> DataFrame:
-    """A reproducible sample; a row's identity is its file and row index in storage."""
-    raw = tables.readings(spark, data_dir)
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return sketches.stratified_sample(raw, identity, fraction, seed).select(*READINGS_COLUMNS)
+    """A reproducible sample of the stored readings."""
+    return sketches.stratified_sample(tables.readings(spark, data_dir), fraction, seed).select(*READINGS_COLUMNS)
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from climetric.operators import cleaning, summary, synthetic
 from climetric.plans import sql_parts
 from climetric.schema import CITY, FIXED_COLUMNS, LOADED_AT, SUMMARY_KEYS
-from climetric.session import materialize, path_exists, scratch_path
+from climetric.session import materialize, scratch_path, table_exists
 from climetric.sources import files as file_sinks
 from climetric.sources import landing, tables
 
@@ -142,7 +142,7 @@ def incremental_load(files: DataFrame, lines: DataFrame, target_dir: str) -> Dat
     spark = files.sparkSession
     target_dir = target_dir.rstrip("/")
     inputs = landing.input_files(files).select("file_path", "modified_at")
-    if path_exists(spark, f"{target_dir}/manifest"):
+    if table_exists(spark, f"{target_dir}/manifest"):
         versions = (spark.read.parquet(f"{target_dir}/manifest")
                     .groupBy("file_path").agg(F.max("modified_at").alias("__loaded")))
         pending = (inputs.join(versions, "file_path", "left")
@@ -162,7 +162,7 @@ def incremental_load(files: DataFrame, lines: DataFrame, target_dir: str) -> Dat
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(f"{target_dir}/manifest"))
         log.info("incremental load committed batch %s", batch_id)
-    elif not path_exists(spark, f"{target_dir}/manifest"):
+    elif not table_exists(spark, f"{target_dir}/manifest"):
         return landing.fixed_schema_read(lines.limit(0)).withColumn(
             LOADED_AT, F.current_timestamp()).select("file_path", "line_no", *FIXED_COLUMNS,
                                                      LOADED_AT)
@@ -204,7 +204,7 @@ def merge_monthly_summary(raw: DataFrame, cutoff: dt.datetime, table_dir: str) -
     state_path = f"{table_dir}/_cutoffs"
     cutoff_us = _micros(cutoff)
     previous = None
-    if path_exists(spark, state_path):
+    if table_exists(spark, state_path):
         previous = spark.read.parquet(state_path).agg(F.max("cutoff_us")).first()[0]
         if previous is not None and cutoff_us <= previous:
             log.info("cutoff %s already applied", cutoff)
@@ -228,12 +228,15 @@ def upsert_monthly_summary(spark: SparkSession, data_dir: str,
                            table_dir: str | None = None) -> DataFrame:
     """Apply each cutoff in turn to a persistent summary table and return it.
 
-    By default the cutoffs are 1 January of 2005, 2012, 2019 and 2026, which
-    replays the whole load history in four steps.
+    By default the cutoffs are 1 January of 2005, 2012 and 2019 and the newest load time,
+    which replays the whole load history in four steps.
     """
     table = table_dir or scratch_path(spark, "summary-table")
     raw = tables.readings(spark, data_dir)
-    steps = cutoffs or [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2005, 2012, 2019, 2026)]
+    steps = cutoffs or [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in (2005, 2012, 2019)]
+    if not cutoffs:
+        newest = raw.agg(F.max(F.unix_micros(F.col(LOADED_AT)))).first()[0] or 0
+        steps.append(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest))
     for cutoff in steps:
         merge_monthly_summary(raw, cutoff, table)
     return (spark.read.parquet(f"{table}/summary").drop("city_part")

@@ -59,6 +59,12 @@ def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame,
     return spark.read.parquet(path), int(rows.get["rows"])
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a write to a table's folder was ever committed; a first write that was
+    stopped half-way leaves a folder that is not a table yet."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -80,5 +80,6 @@ def export_csv_by_key(df: DataFrame, output_dir: str, key: str, key_expr,
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id()),
                   F.col("__files"))
     out = salted.withColumn("__salt", salt).repartition(key, "__salt").drop("__salt", "__files")
-    out.write.mode("overwrite").partitionBy(key).option("header", "true").csv(output_dir)
+    out.write.mode("overwrite").partitionBy(key).csv(
+        output_dir, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return output_dir

@@ -168,7 +168,7 @@ def stream_quality_alerts(readings: DataFrame, target: str, checkpoint: str,
         stats.write_batch(batch, batch_id)
         over = _per_column(batch).where(F.col("missing_pct") > F.lit(threshold_pct))
         if alerts.exists(spark):
-            over = over.join(alerts.read(spark).select(SOURCE_FILE, "column_name"),
+            over = over.join(alerts.read(spark, before=batch_id).select(SOURCE_FILE, "column_name"),
                              [SOURCE_FILE, "column_name"], "left_anti")
         alerts.write_batch(over.withColumn("alerted_batch", F.lit(batch_id)), batch_id)
 

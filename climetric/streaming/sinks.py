@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from climetric.session import path_exists
-
 BATCH = "batch"
 UPTO = "upto"
 
@@ -48,7 +46,10 @@ class KeyedTable:
                 f"{self.path}/base/{UPTO}={batch_id:020d}")
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, f"{self.path}/log")
+        """Whether any batch was committed; one stopped half-way does not count."""
+        marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/log/{BATCH}=*/_SUCCESS")
+        fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.globStatus(marks))
 
     def _latest_base(self, spark: SparkSession, before: int | None) -> int | None:
         """The newest complete base strictly before ``before`` (any when None)."""

@@ -114,8 +114,31 @@ def test_stratified_sample_is_reproducible_and_balanced(spark, sf001):
         assert abs(k - 0.05 * n) <= 4 * math.sqrt(n * 0.05 * 0.95) + 1, city
 
 
-def test_forecast_beats_the_calendar_month_mean(spark, data_root):
-    folder = f"{data_root}/sf0.1"
+def test_sample_does_not_depend_on_storage(spark):
+    df = spark.createDataFrame([(i % 40, "a") for i in range(4000)], "n int, t string")
+    one = sketches.stratified_sample(df.coalesce(1), 0.1, seed=5).collect()
+    two = sketches.stratified_sample(df.repartition(7), 0.1, seed=5).collect()
+    assert sorted(one) == sorted(two) and 300 < len(one) < 500
+    # Equal rows are drawn one by one, so nearly every value keeps some of its copies.
+    assert len(set(one)) > 35
+
+
+def test_impossible_values_are_flagged(spark):
+    # Made-up readings: a steady city with planted sensor faults.
+    rows = [("A", dt.date(2020, 1, 1 + i % 28), 1, 10.0 + i % 3, 0.0, 50.0, 5.0, 1000.0) for i in range(200)]
+    rows += [("A", dt.date(2020, 1, 5), 1, 999.9, 0.0, 50.0, 5.0, 1000.0),
+             ("A", dt.date(2020, 1, 6), 1, 10.0, 0.0, -1.0, 5.0, 1000.0),
+             ("A", dt.date(2020, 1, 7), 1, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "City string, Date date, Month int, Temperature double, Rainfall double, "
+                                     "Humidity double, WindSpeed double, Pressure double")
+    scored = models.reading_anomaly_scores(df).collect()
+    assert sorted((r.Temperature, r.Humidity) for r in scored if r.flagged) == [(10.0, -1.0), (999.9, 50.0)]
+    assert all(r.flagged is not None for r in scored)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_the_calendar_month_mean(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
     clean = cleaning.clean_observations(tables.readings(spark, folder))
     monthly = summary.monthly_summary(clean)
     forecast = models.temperature_forecast(monthly)
