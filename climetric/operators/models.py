@@ -87,12 +87,17 @@ def _known_humidity(kept: DataFrame) -> DataFrame:
     return kept.where(_usable(HUMIDITY) & F.col(HUMIDITY).between(low, high))
 
 
+def _median(column: str) -> Column:
+    """A median within 0.01 % of the ranks, from sketches that tasks merge."""
+    return F.percentile_approx(column, 0.5, 10_000)
+
+
 def _shrunk_effects(train: DataFrame, key: str, name: str, level: float,
                     variance: float) -> DataFrame:
     """Each group's median departure from ``level``, shrunk by its sampling noise
     against the spread between groups (empirical-Bayes partial pooling)."""
     groups = materialize(
-        train.groupBy(key).agg(F.median(HUMIDITY).alias("__gm"),
+        train.groupBy(key).agg(_median(HUMIDITY).alias("__gm"),
                                F.count(F.lit(1)).alias("__n"))
         .withColumn("__d", F.col("__gm") - F.lit(level))
         .withColumn("__noise", F.lit(variance) / F.col("__n")), "humidity-groups")
@@ -111,7 +116,7 @@ def fit_humidity_model(train: DataFrame) -> dict:
     towards zero when the between-group spread is no larger than the sampling
     noise, so small or noisy groups borrow strength from the whole.
     """
-    overall = train.agg(F.median(HUMIDITY).alias("level"),
+    overall = train.agg(_median(HUMIDITY).alias("level"),
                         F.var_samp(HUMIDITY).alias("variance")).first()
     level = float(overall["level"]) if overall["level"] is not None else 50.0
     variance = float(overall["variance"] or 0.0)

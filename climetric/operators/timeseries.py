@@ -147,13 +147,16 @@ def temperature_trend(yearly: DataFrame, min_years: int = 10) -> DataFrame:
 
 
 def daily_records(kept: DataFrame) -> DataFrame:
-    """Record high and low per city and calendar day, with the earliest year set."""
-    t = _plausible_temperature()
-    year = F.col(YEAR)
-    records = (kept.where(t.isNotNull())
-               .groupBy(CITY, MONTH, F.dayofmonth(DATE).alias("Day"))
-               .agg(F.max(F.struct(t.alias("v"), (-year).alias("y"))).alias("__hi"),
-                    F.min(F.struct(t.alias("v"), year.alias("y"))).alias("__lo")))
+    """Record high and low per city and calendar day, with the earliest year set.
+
+    Each day is reduced to plain extremes first; only those are compared with their years.
+    """
+    t, year = _plausible_temperature(), F.col(YEAR)
+    days = (kept.where(t.isNotNull()).groupBy(CITY, MONTH, F.dayofmonth(DATE).alias("Day"), YEAR)
+            .agg(F.max(t).alias("__high"), F.min(t).alias("__low")))
+    records = days.groupBy(CITY, MONTH, "Day").agg(
+        F.max(F.struct(F.col("__high").alias("v"), (-year).alias("y"))).alias("__hi"),
+        F.min(F.struct(F.col("__low").alias("v"), year.alias("y"))).alias("__lo"))
     return records.select(
         CITY, MONTH, "Day",
         F.col("__hi.v").alias("RecordHigh"), (-F.col("__hi.y")).alias("HighYear"),

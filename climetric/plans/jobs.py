@@ -39,8 +39,8 @@ def run_summary_job(files: DataFrame, lines: DataFrame, output_dir: str,
     """Read the landing CSV files by position, clean, summarise and write the dated
     snapshot. Logs rows read and kept; any error is logged and re-raised."""
     try:
-        rows = landing.fixed_schema_read(lines.join(
-            landing.input_files(files).select("file_path"), "file_path", "left_semi"))
+        rows = landing.fixed_schema_read(
+            cleaning.semi_join_keys(lines, landing.input_files(files), ["file_path"]))
         counts = Observation("stage_row_counts")
         monthly = summarise_fixed_rows(rows, counts)
         metrics = counts.get
@@ -153,9 +153,8 @@ def incremental_load(files: DataFrame, lines: DataFrame, target_dir: str) -> Dat
     pending = materialize(pending, "pending-files")
     batch_id = uuid.uuid4().hex
     if pending.limit(1).count() > 0:
-        batch_rows = (landing.fixed_schema_read(lines.join(pending.select("file_path"),
-                                                           "file_path", "left_semi"))
-                      .join(pending, "file_path")
+        arrived = landing.fixed_schema_read(cleaning.semi_join_keys(lines, pending, ["file_path"]))
+        batch_rows = (cleaning.attach_group_stat(arrived, pending, ["file_path"], how="inner")
                       .withColumn(LOADED_AT, F.col("modified_at")).drop("modified_at"))
         batch_rows.write.parquet(f"{target_dir}/rows/batch_id={batch_id}")
         (pending.withColumn("batch_id", F.lit(batch_id))

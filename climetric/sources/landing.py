@@ -4,7 +4,7 @@ A landing folder is represented by two DataFrames:
 
 * ``files``: ``file_path, size_bytes, modified_at`` - one row per file,
   including zero-byte files;
-* ``lines``: ``file_path, line_no, line`` - the text of every file, one row
+* ``lines``: ``file_path, line_no, line`` - the text of every CSV file, one row
   per line (without its newline), numbered from 1.
 
 ``read_landing_folder`` builds both from a real folder with splittable text
@@ -59,7 +59,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
 
 def read_landing_folder(spark: SparkSession, folder: str,
                         recursive: bool = False) -> tuple[DataFrame, DataFrame]:
-    """List a folder and read its files as numbered lines.
+    """List a folder and read its CSV files as numbered lines.
 
     Line numbers are exact on split files: within a file split, a line's
     position follows from its row id; the lines of earlier splits of the same
@@ -68,6 +68,7 @@ def read_landing_folder(spark: SparkSession, folder: str,
     listing = list_folder(spark, folder, recursive)
     text = (spark.read.option("lineSep", "\n")
             .option("recursiveFileLookup", str(recursive).lower())
+            .option("pathGlobFilter", "*.csv")
             .text(folder)
             .select(F.col("_metadata.file_path").alias(FILE_PATH),
                     F.col("_metadata.file_block_start").alias("__block"),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climetric.functions.geo import EARTH_RADIUS_KM
-from climetric.operators import cleaning, geo, models, sketches, summary, synthetic
+from climetric.operators import cleaning, geo, models, sketches, summary, synthetic, timeseries
 from climetric.plans import analytics
 from climetric.sources import tables
 
@@ -242,3 +242,47 @@ def test_latest_reading_equals_brute_force(spark, sf001):
         latest, rows = expected.get(key, (None, 0))
         expected[key] = (r.loaded_at if latest is None or r.loaded_at > latest else latest, rows + 1)
     assert got == expected
+
+
+def test_records_keep_the_earliest_year_of_a_tie(spark):
+    # Made-up readings of one calendar day; 99.0 is implausible.
+    rows = [("A", dt.date(y, 3, 4), 3, y, t) for y, t in
+            [(2001, 20.0), (2001, 5.0), (2003, 20.0), (2000, 5.0), (2002, 99.0), (2004, None), (1999, math.nan)]]
+    kept = spark.createDataFrame(rows, "City string, Date date, Month int, Year int, Temperature double")
+    found = timeseries.daily_records(kept).collect()
+    assert [tuple(r) for r in found] == [("A", 3, 4, 20.0, 2001, 5.0, 2000)]
+
+
+def test_decomposition_recovers_a_made_up_season(spark):
+    days = [dt.date(2001, 1, 1) + dt.timedelta(i) for i in range(365 * 5 + 1)]
+    wave = [8 * math.cos(2 * math.pi * d.timetuple().tm_yday / 365) for d in days]
+    rows = [("A", d, 15.0 + w) for d, w in zip(days, wave)] + [("A", days[0], 500.0)]
+    parts = models.seasonal_decomposition(
+        spark.createDataFrame(rows, "City string, Date date, Temperature double")).collect()
+    expected = dict(zip(days, wave))
+    assert len(parts) == len(days)
+    for r in parts:
+        assert math.isclose(r.Trend + r.Seasonal + r.Remainder, r.Temperature, abs_tol=1e-9)
+        if 2002 <= r.Date.year <= 2004:
+            assert abs(r.Trend - 15) < 0.1 and abs(r.Seasonal - expected[r.Date]) < 2
+
+
+def test_fill_spreads_along_a_chain_of_cities(spark):
+    # Made-up cities 33 km apart in a line, and one far away; only the first has a value.
+    places = spark.createDataFrame([(f"C{i}", 0.0, 0.3 * i) for i in range(5)] + [("Far", 60.0, 0.0)],
+                                   "City string, latitude double, longitude double")
+    rows = [(f"C{i}", "2020-01-01", 7.0 if i == 0 else None) for i in range(5)] + [("Far", "2020-01-01", None)]
+    raw = spark.createDataFrame(rows, "City string, Date string, Temperature double")
+    for measure in ("Rainfall", "Humidity", "WindSpeed", "Pressure"):
+        raw = raw.withColumn(measure, F.lit(None).cast("double"))
+    found = {r.City: (r.Temperature, r.filled_round) for r in geo.iterative_neighbor_fill(raw, places).collect()}
+    assert found == {**{f"C{i}": (7.0, i) for i in range(5)}, "Far": (None, None)}
+
+
+def test_a_key_without_an_offset_fails(spark):
+    values = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "k string, v double")
+    offsets = spark.createDataFrame([("A", 0.5)], "k string, o double")
+    known = synthetic.apply_key_offset(values.where("k = 'A'"), offsets, "k", "v", "o").collect()
+    assert [tuple(r) for r in known] == [("A", 1.5)]
+    with pytest.raises(Exception, match="no offset for key: B"):
+        synthetic.apply_key_offset(values, offsets, "k", "v", "o").collect()
