@@ -118,8 +118,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     each class (that with the smallest doc_id), and ``text_hash`` is Spark's
     xxhash64 of the text, to find the row again where doc_ids repeat.
     """
-    prints = materialize(fingerprint_texts(documents).withColumn(
-        "row", F.monotonically_increasing_id()), "fingerprints")
+    prints = materialize(fingerprint_texts(documents).select(
+        "*", F.monotonically_increasing_id().alias("row"), F.size("runs").alias("n")), "fingerprints")
     texts = prints.where("whole is not null").groupBy("whole", "second").agg(F.min("row").alias("row"))
     texts = materialize(texts, "distinct-texts")
     classes = _classes(prints, texts, similarity)
@@ -138,25 +138,28 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
 def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The class (component) of every different text (node) that is linked to another."""
     values = materialize(
-        prints.select("row", "bands").join(texts.select("row"), "row")
-        .select("row", F.posexplode("bands").alias("band", "value")), "bands")
-    shared = values.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        prints.select("row", "n", "bands").join(texts.select("row"), "row")
+        .select("row", "n", F.posexplode("bands").alias("band", "value")), "bands")
+    shared = (values.groupBy("band", "value").agg(F.count(F.lit(1)).alias("texts"))
+              .where("texts > 1").drop("texts"))
     values = materialize(values.join(shared, ["band", "value"]), "shared-bands")
     held = materialize(prints.select("row", "runs").join(values.select("row").distinct(), "row"),
                        "candidate-runs")
     other = held.select(F.col("row").alias("hub"), F.col("runs").alias("hub_runs"))
     common = F.size(F.array_intersect("runs", "hub_runs"))
+    # Sets of too different sizes cannot be similar, whatever they share.
+    like_size = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
     members, classes, turn = values.withColumn("class", F.col("row")), None, 0
     while True:
         # One hub settles most texts; the few left are compared with several at once.
-        member = F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class"))
+        member = F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
         chosen = [F.min_by(member, F.xxhash64("row", "band", F.lit(turn), F.lit(i)))
                   for i in range(LATER_HUBS if turn else 1)]
         hubs = (members.groupBy("band", "value")
                 .agg(F.array(*chosen).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high"))
                 .where("low != high").select("band", "value", F.explode(F.array_distinct("hubs")).alias("h"))
                 .select("band", "value", "h.*"))
-        pairs = (members.join(hubs, ["band", "value"]).where("class != hub_class")
+        pairs = (members.join(hubs, ["band", "value"]).where("class != hub_class").where(like_size)
                  .select("row", "hub", "class", "hub_class").distinct())
         links, found = materialize_counted(
             pairs.join(held, "row").join(other, "hub")
@@ -174,7 +177,7 @@ def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFram
                 "node", F.coalesce("into", "component").alias("component"))
             classes = materialize(moved.union(merged.join(classes, "node", "left_anti")), "classes")
         members = materialize(values.join(classes.withColumnRenamed("node", "row"), "row", "left")
-                              .select("row", "band", "value", F.coalesce("component", "row").alias("class")),
+                              .select("row", "n", "band", "value", F.coalesce("component", "row").alias("class")),
                               "classed-bands")
         turn += 1
     return classes if classes is not None else texts.select(

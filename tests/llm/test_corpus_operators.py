@@ -92,6 +92,24 @@ def test_near_duplicates(spark, documents):
     assert near_duplicates.drop_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_equal_brute_force(spark):
+    # Made-up texts that share most of their words, each with a copy in which one word differs.
+    common, texts = [f"c{i}" for i in range(80)], []
+    for i in range(60):
+        own = common + [f"t{i}-{j}" for j in range(10 + i % 9)]
+        texts += [own, own[:i] + ["edit"] + own[i + 1:]]
+    sets = [{tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in texts]
+    expected = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if x == old else x for x in expected]
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 20
+
+
 def test_benchmark_leaks_with_edits(spark):
     item = [f"b{i}" for i in range(40)]
     edited = item[:10] + ["new"] + item[11:20] + item[21:]
