@@ -12,7 +12,8 @@ compared with that value's hub, not with every other text, so a value shared by
 third of all texts costs one comparison each. Candidates are linked when the Jaccard
 similarity of their sets of runs is high enough, and classes are the connected
 components. Texts whose band value still holds several classes are compared again
-with a hub of another class, until a pass finds no new link.
+with hubs of other classes, until a pass finds no new link. Among many texts that share
+a long passage but are not similar, a pair that never meets a hub can stay unlinked.
 
 Defined cases: a text of one to four words has one feature, the whole text; a text
 without words (null, empty, white space) is like no other and stays alone; repeated
