@@ -11,9 +11,9 @@ whole band of registers are candidates. Within each band value every text is
 compared with that value's hub, not with every other text, so a value shared by a
 third of all texts costs one comparison each. Candidates are linked when the Jaccard
 similarity of their sets of runs is high enough, and classes are the connected
-components. Texts whose band value still holds several classes are compared again
-with hubs of other classes, until a pass finds no new link. Among many texts that share
-a long passage but are not similar, a pair that never meets a hub can stay unlinked.
+components. Where a band value then still holds several classes, its texts are looked up
+by their rarest runs. Similar texts have one of these in common whatever else they hold,
+so every pair that hubs left apart is found, also among many texts that share a passage.
 
 Defined cases: a text of one to four words has one feature, the whole text; a text
 without words (null, empty, white space) is like no other and stays alone; repeated
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climetric.llm.word_arrays import mixed, runs, span_hashes, steps, words_of
@@ -38,8 +38,10 @@ SIMILARITY = 0.8
 #: A pair at similarity 0.8 shares at least one of 25 bands with probability 0.99995.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Hubs per band value from the second turn on.
-LATER_HUBS = 12
+#: Turns with hubs before the rest is looked up, and hubs per band value from the second turn on.
+HUB_TURNS, LATER_HUBS = 2, 12
+#: Texts, about, whose runs tell which runs are common.
+SAMPLED_TEXTS = 20_000
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, text_of: np.ndarray,
@@ -148,26 +150,16 @@ def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFram
                        "candidate-runs")
     other = held.select(F.col("row").alias("hub"), F.col("runs").alias("hub_runs"))
     common = F.size(F.array_intersect("runs", "hub_runs"))
-    # Sets of too different sizes cannot be similar, whatever they share.
-    like_size = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
-    members, classes, turn = values.withColumn("class", F.col("row")), None, 0
-    while True:
-        # One hub settles most texts; the few left are compared with several at once.
-        member = F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
-        chosen = [F.min_by(member, F.xxhash64("row", "band", F.lit(turn), F.lit(i)))
-                  for i in range(LATER_HUBS if turn else 1)]
-        hubs = (members.groupBy("band", "value")
-                .agg(F.array(*chosen).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high"))
-                .where("low != high").select("band", "value", F.explode(F.array_distinct("hubs")).alias("h"))
-                .select("band", "value", "h.*"))
-        pairs = (members.join(hubs, ["band", "value"]).where("class != hub_class").where(like_size)
-                 .select("row", "hub", "class", "hub_class").distinct())
+    members, classes = values.withColumn("class", F.col("row")), None
+    for turn in range(HUB_TURNS + 1):
+        pairs = (_hub_pairs(members, similarity, turn) if turn < HUB_TURNS
+                 else _remaining_pairs(members, held, similarity))
         links, found = materialize_counted(
             pairs.join(held, "row").join(other, "hub")
             .where(common >= similarity * (F.size("runs") + F.size("hub_runs") - common))
             .select("class", "hub_class"), "near-links")
         if not found:
-            break
+            continue
         # Links join whole classes, so each turn's graph is only as large as what it found.
         merged = connected_components(links)
         if classes is None:
@@ -177,14 +169,94 @@ def _classes(prints: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             moved = classes.join(joined, "component", "left").select(
                 "node", F.coalesce("into", "component").alias("component"))
             classes = materialize(moved.union(merged.join(classes, "node", "left_anti")), "classes")
+        if turn == HUB_TURNS:
+            break
         members = materialize(values.join(classes.withColumnRenamed("node", "row"), "row", "left")
                               .select("row", "n", "band", "value", F.coalesce("component", "row").alias("class")),
                               "classed-bands")
-        turn += 1
     return classes if classes is not None else texts.select(
         F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
 
 
+def _hub_pairs(members: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Texts with drawn texts of other classes that share a band value."""
+    # Sets of too different sizes cannot be similar, whatever they share.
+    like_size = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
+    # One hub settles most texts; the few left are compared with several at once.
+    member = F.struct(F.col("row").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
+    chosen = [F.min_by(member, F.xxhash64("row", "band", F.lit(turn), F.lit(i)))
+              for i in range(LATER_HUBS if turn else 1)]
+    hubs = (members.groupBy("band", "value")
+            .agg(F.array(*chosen).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high"))
+            .where("low != high").select("band", "value", F.explode(F.array_distinct("hubs")).alias("h"))
+            .select("band", "value", "h.*"))
+    return (members.join(hubs, ["band", "value"]).where("class != hub_class").where(like_size)
+            .select("row", "hub", "class", "hub_class").distinct())
+
+
+def _remaining_pairs(members: DataFrame, held: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can be similar, of texts in band values with several classes.
+
+    With the runs of all texts in one order, similar texts have their first common run near
+    the beginning of both: what follows it must hold all that they share.
+    """
+    several = (members.groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low != high").select("band", "value"))
+    texts, count = materialize_counted(
+        members.join(several, ["band", "value"], "left_semi").select("row", "class").distinct(), "open-texts")
+    first = _first_runs(texts.join(held, "row"), count, similarity)
+    # The shorter text of a pair, or either of two equally long ones, has it earlier still.
+    text = F.struct("n", F.col("row").alias("hub"), "place")
+    shorter = (first.where(F.col("place") <= (1 - similarity) / (1 + similarity) * F.col("n") + 1e-6)
+               .groupBy("run", F.col("class").alias("hub_class")).agg(F.collect_list(text).alias("hubs")))
+
+    def fits(hub: Column) -> Column:
+        left = F.least(F.col("n") - F.col("place"), hub["n"] - hub["place"])
+        return ((F.struct(hub["n"], hub["hub"]) < F.struct("n", "row"))
+                & (left >= similarity / (1 + similarity) * (F.col("n") + hub["n"]) - 1e-6))
+
+    return (first.join(shorter, "run").where("class != hub_class")
+            .select("row", "class", "hub_class", F.explode(F.filter("hubs", fits)).alias("h"))
+            .select("row", "h.hub", "class", "hub_class").distinct())
+
+
+def _first_runs(texts: DataFrame, count: int, similarity: float) -> DataFrame:
+    """The runs of each text that can be the first it shares with a similar one, and their places.
+
+    Rare runs come first. Any order finds all pairs; this one keeps apart texts that share
+    only what many texts hold.
+    """
+    share = min(1.0, SAMPLED_TEXTS / max(count, 1))
+    sample = texts.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < share * 1_000_000)
+    common = (sample.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count(F.lit(1)).alias("texts"))
+              .where(F.col("texts") >= max(2.0, share * count / 1000)).toArrow())
+    runs_known, often = (common.column(x).to_numpy() for x in ("run", "texts"))
+    order = np.argsort(runs_known)
+    shared = texts.sparkSession.sparkContext.broadcast((runs_known[order], often[order]))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, often = shared.value
+        for batch in batches:
+            column = batch.column("runs")
+            found, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
+            text_of = np.repeat(np.arange(len(sizes)), sizes)
+            held_by = np.zeros(len(found), np.int64)
+            if len(known):
+                slots = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                held_by = np.where(known[slots] == found, often[slots], 0)
+            by_text = np.lexsort((found, held_by, text_of))
+            place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(place <= (1 - similarity) * sizes[text_of] + 1e-6)
+            row = pa.array(text_of[kept])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(row), batch.column("class").take(row),
+                 pa.array(sizes[text_of[kept]].astype(np.int32)), pa.array(found[by_text[kept]]),
+                 pa.array(place[kept].astype(np.int32))], names=["row", "class", "n", "run", "place"])
+
+    return texts.select("row", "class", "runs").mapInArrow(
+        scan, "row long, class long, n int, run int, place int")
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents, with all their columns, less all but one of each class."""
     kept = (near_duplicate_classes(documents, similarity).where("keep")

@@ -110,6 +110,17 @@ def test_near_duplicates_in_a_crowd_equal_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 20
 
 
+def test_near_duplicates_in_a_large_crowd(spark):
+    # Made-up texts: a passage that all share, words of each pair, and one word that tells the two apart.
+    common, rows = [f"c{i}" for i in range(84)], []
+    for i in range(2000):
+        own = common + [f"p{i}-{j}" for j in range(9)]
+        rows += [(2 * i + k, " ".join([f"x{i}-{k}-{j}" for j in range(6)] + own)) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(frame)
+    assert found.where("class_size != 2 or class_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_benchmark_leaks_with_edits(spark):
     item = [f"b{i}" for i in range(40)]
     edited = item[:10] + ["new"] + item[11:20] + item[21:]
