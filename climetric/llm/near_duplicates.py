@@ -1,9 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A text's features are its runs of five words, weighted by how often they occur.
-Each feature sends a Poisson process of arrivals, at a rate equal to its weight, to
-the registers of the signature, and a register keeps its earliest arrival. Two texts
-agree in a register with a probability equal to their probability Jaccard similarity.
+A text's features are its distinct runs of five words, all of weight 1: how often a text
+repeats a run does not count, neither here nor in the exact comparison. Each feature
+sends a Poisson process of arrivals, at a rate equal to its weight, to the registers of
+the signature, and a register keeps its earliest arrival. Two texts agree in a register
+with a probability equal to the Jaccard similarity of their sets of runs.
 A feature stops once its next arrival is later than every register's.
 
 Equal texts are one class from the start. Of different texts, those that agree in a
@@ -66,8 +67,8 @@ def signatures(elements: np.ndarray, weights: np.ndarray, text_of: np.ndarray,
     return kept.reshape(texts, REGISTERS)
 
 
-def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per text two hashes of all its words; per distinct run its text and hash, and its count."""
+def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text two hashes of all its words; per distinct run its text and hash."""
     words = words_of(column)
     hashes, counts, first = words.hashes(), words.counts, words.first
     whole = span_hashes(hashes, first[:-1], first[1:])
@@ -78,8 +79,7 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     # Text number and hash in one integer, so one sort finds the distinct runs of each text.
     keys = np.concatenate((text_of, short)).astype(np.uint64) << np.uint64(40)
     keys |= np.concatenate((found, whole[short])) >> np.uint64(24)
-    keys, weights = np.unique(keys, return_counts=True)
-    return whole, second, keys, weights
+    return whole, second, np.unique(keys)
 
 
 def fingerprint_texts(documents: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def fingerprint_texts(documents: DataFrame) -> DataFrame:
             texts = batch.column("text")
             for begin, end in steps(texts):
                 n = end - begin
-                whole, second, keys, weights = _features(texts[begin:end])
+                whole, second, keys = _features(texts[begin:end])
                 text_of = (keys >> np.uint64(40)).astype(np.int64)
                 runs_of = keys & np.uint64((1 << 40) - 1)
-                found = signatures(mixed(runs_of), weights.astype(float), text_of, n)
+                found = signatures(mixed(runs_of), np.ones(len(keys)), text_of, n)
                 values = found.reshape(-1)
                 edges = np.arange(0, len(values) + 1, BAND_REGISTERS)
                 bands = span_hashes(values, edges[:-1], edges[1:]).view(np.int64)

@@ -121,6 +121,15 @@ def test_near_duplicates_in_a_large_crowd(spark):
     assert found.where("class_size != 2 or class_id != doc_id - doc_id % 2").count() == 0
 
 
+def test_near_duplicates_of_which_one_repeats_a_line(spark):
+    # Made-up texts, each with a copy that ends in a hundred repeats of its last line.
+    texts = [[f"t{i}-{j}" for j in range(300)] for i in range(20)]
+    rows = [(2 * i + k, " ".join(x + x[-10:] * 100 * k)) for i, x in enumerate(texts) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(frame)
+    assert found.where("class_size != 2 or class_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_benchmark_leaks_with_edits(spark):
     item = [f"b{i}" for i in range(40)]
     edited = item[:10] + ["new"] + item[11:20] + item[21:]
