@@ -1,17 +1,13 @@
 """Benchmark passages inside documents, found in spite of small edits.
 
 An item leaks where a document holds its words with at most ``EDITS`` of them
-inserted, deleted or replaced. Item-sized windows of each document are looked up:
-
-1. A window with that few edits must keep most pairs of neighbouring words of the
-   item, so windows with fewer pairs known from the benchmark are passed over. This
-   loses no leak.
-2. The remaining windows and the items go through the CGK random walk: it reads one
-   word per step and moves on or stays by a random bit of step and word, so two
-   sequences a few edits apart fall back into step and agree in most places.
-3. Sampled places of the walk form a key; walks and samples are repeated until a
-   passage at the limit of edits shares a key with probability ``RECALL`` or more.
-4. Items that share a key with a window are compared with it word by word.
+inserted, deleted or replaced. Every leak is found:
+
+1. An item is cut into one piece more than it may have edits, so a leak holds at least
+   one piece unedited. Documents are searched for all pieces.
+2. Around a piece the document must keep most pairs of neighbouring words known from the
+   benchmark, since every edit touches at most two. Other places are passed over.
+3. What is left is compared with the item word by word.
 
 Defined cases: items of fewer than ``LEAST_WORDS`` words, null ones included, are
 too short to tell a leak from chance and match nothing; null and empty texts hold no
@@ -35,47 +31,39 @@ EDITS = 0.15
 LEAST_WORDS = 8
 #: Items searched for in one pass over the documents.
 PASS_ITEMS = 50_000
-SAMPLES = 4
-#: Walks over a passage at the limit of edits agree in about this share of places.
-AGREEMENT = 0.6
-RECALL = 0.97
-REPEATS = int(np.ceil(np.log(1 - RECALL) / np.log(1 - AGREEMENT**SAMPLES)))
 
 _LEAKS = "doc_id long, text_hash long, item_id long, begin int, words int, edits int"
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, length: int, repeat: int) -> np.ndarray:
-    """Keys of the windows ``words[start:start + length]`` from one random walk."""
-    draws = np.random.Generator(np.random.PCG64([repeat, length]))
-    odd = draws.integers(0, 2**63, size=3 * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    # Later places have seen more edits, so samples come from the walk's first half.
-    sampled = set(draws.choice(3 * length // 2, SAMPLES, replace=False).tolist())
-    read = np.zeros(len(starts), np.int64)
-    keys = np.full(len(starts), repeat, np.uint64)
-    for step in range(max(sampled) + 1):
-        word = np.where(read < length, words[np.minimum(starts + read, len(words) - 1)], 0)
-        if step in sampled:
-            keys = mixed(keys * np.uint64(3) + word)
-        read += ((word * odd[step]) >> np.uint64(63)).astype(np.int64)
-    return keys
-
-
-def edit_distance(item: np.ndarray, words: np.ndarray, limit: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into a beginning of ``words``, and its length."""
-    if len(words) >= len(item) and (words[:len(item)] == item).all():
-        return 0, len(item)
-    row = np.arange(len(words) + 1)
+def _compare(item: np.ndarray, words: np.ndarray, limit: int, row: np.ndarray) -> np.ndarray:
+    """Edits between ``item`` and what ends at each place of ``words``, begun with ``row``
+    edits there; only its least value counts when that is above ``limit``."""
     steps_on = np.arange(len(words) + 1)
     for number, word in enumerate(item, 1):
         best = np.minimum(row + 1, np.concatenate(([number], row[:-1] + (words != word))))
         row = np.minimum.accumulate(best - steps_on) + steps_on
         if row.min() > limit:
             break
-    return int(row.min()), int(row.argmin())
+    return row
+
+
+def closest_passage(item: np.ndarray, words: np.ndarray, limit: int) -> tuple[int, int, int] | None:
+    """Fewest edits between ``item`` and a passage of ``words``, and the first such passage's
+    begin and length; None when that takes more than ``limit`` edits."""
+    row = _compare(item, words, limit, np.zeros(len(words) + 1, np.int64))
+    edits, end = int(row.min()), int(row.argmin())
+    if edits > limit:
+        return None
+    for begin in range(max(0, end - len(item) - edits), end - len(item) + edits + 1):
+        passage = words[begin:begin + len(item) + edits]
+        row = _compare(item, passage, edits, np.arange(len(passage) + 1))
+        if row.min() == edits:
+            return edits, begin, int(row.argmin())
+    raise AssertionError("a passage that ends here has a begin")
 
 
 class BenchmarkIndex:
-    """Items by the keys of their walks; small enough to send to every executor."""
+    """Items by the hashes of their pieces; small enough to send to every executor."""
 
     def __init__(self, item_ids: list[int], texts: list[str]) -> None:
         found = words_of(pa.array(texts, pa.string()))
@@ -84,61 +72,68 @@ class BenchmarkIndex:
         self.slots = 1 << max(16, int(16 * len(pairs)).bit_length())
         self.known = np.zeros(self.slots, dtype=bool)
         self.known[pairs % np.uint64(self.slots)] = True
-        counts, size = found.counts, LEAST_WORDS
-        self.sizes: list[tuple[int, int, list[tuple[np.ndarray, np.ndarray]]]] = []
-        while len(counts) and size <= counts.max():
-            above = size * 3 // 2
-            items = np.flatnonzero((counts >= size) & (counts < above))
-            if len(items):
-                tables = []
-                for repeat in range(REPEATS):
-                    keys = walk_keys(self.hashes, self.first[items], size, repeat)
-                    order = np.argsort(keys)
-                    tables.append((keys[order], items[order]))
-                # Every edit touches at most two pairs of the window.
-                least = size - 1 - 2 * int(EDITS * counts[items].max())
-                self.sizes.append((size, max(1, least), tables))
-            size = above
-
-    def search(self, words: Words) -> list[tuple[int, int, int, int, int]]:
-        """Leaks in a column of texts: text number, item, first word, words, edits."""
-        hashes = words.hashes()
-        if len(hashes) < LEAST_WORDS:
-            return []
+        self.counts = found.counts
+        self.limits = (EDITS * self.counts).astype(np.int64)
+        lengths = np.where(self.counts >= LEAST_WORDS, self.counts // (self.limits + 1), 0)
+        #: Per length of piece: sorted hashes, and the item and place in it of each.
+        self.pieces: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            items = np.repeat(own, self.limits[own] + 1)
+            places = np.concatenate([np.arange(x + 1) * length for x in self.limits[own]])
+            begins = self.first[items] + places
+            keys = span_hashes(self.hashes, begins, begins + length)
+            order = np.argsort(keys)
+            self.pieces.append((length, keys[order], items[order], places[order]))
+
+    def _places(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Where items can be: rows of text number, item, first word and end, in order."""
         inner = np.ones(len(hashes), dtype=bool)
         inner[words.first[1:][words.first[1:] > 0] - 1] = False
         every = np.arange(len(hashes) - 1)
         pairs = span_hashes(hashes, every, every + 2)
         known = np.concatenate(([0], np.cumsum(
             self.known[pairs % np.uint64(self.slots)] & inner[:-1])))
+        text_of, found = words.text_of, [np.zeros((0, 4), np.int64)]
+        for length, keys, items, places in self.pieces:
+            if length > len(hashes):
+                continue
+            begins = np.flatnonzero(known[length - 1:] - known[:len(known) - length + 1] == length - 1)
+            own = span_hashes(hashes, begins, begins + length)
+            low = np.searchsorted(keys, own)
+            hits = np.searchsorted(keys, own, "right") - low
+            at = np.repeat(begins, hits)
+            which = np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(len(at))
+            item, text, start = items[which], text_of[at], at - places[which]
+            limit, count = self.limits[item], self.counts[item]
+            begin = np.maximum(start - limit, words.first[text])
+            end = np.minimum(start + count + limit, words.first[text + 1])
+            kept = known[end - 1] - known[begin] >= count - 1 - 2 * limit
+            found.append(np.column_stack((text, item, begin, end))[kept])
+        rows = np.concatenate(found)
+        return rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+
+    def search(self, words: Words) -> list[tuple[int, int, int, int, int]]:
+        """Leaks in a column of texts: text number, item, first word, words, edits."""
+        hashes = words.hashes()
+        if not len(hashes):
+            return []
+        rows = self._places(words, hashes)
+        # Places of one item that overlap are compared as one.
+        apart = np.ones(len(rows), dtype=bool)
+        apart[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1) | (rows[1:, 2] > rows[:-1, 3])
+        opens = np.flatnonzero(apart)
+        closes = np.append(opens[1:], len(rows))[:len(opens)] - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for size, least, tables in self.sizes:
-            if size > len(hashes):
-                break
-            starts = np.flatnonzero(known[size - 1:] - known[:len(known) - size + 1] >= least)
-            if not len(starts):
+        for (text, item, begin, _), end in zip(rows[opens].tolist(), rows[closes, 3].tolist()):
+            limit = best.get((text, item), (int(self.limits[item]) + 1,))[0] - 1
+            if limit < 0:
                 continue
-            seen = set()
-            for repeat, (keys, items) in enumerate(tables):
-                own = walk_keys(hashes, starts, size, repeat)
-                low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                for at in np.flatnonzero(high > low):
-                    seen.update((int(starts[at]), int(x)) for x in items[low[at]:high[at]])
-            targets = {x: self.hashes[self.first[x]:self.first[x + 1]] for _, x in seen}
-            whole = {(start, item): np.array_equal(hashes[start:start + len(targets[item])], targets[item])
-                     for start, item in seen}
-            # Unedited passages first: windows beside one need no comparison then.
-            for start, item in sorted(seen, key=lambda x: (not whole[x], x)):
-                text = int(np.searchsorted(words.first, start, "right")) - 1
-                target = targets[item]
-                limit = int(EDITS * len(target))
-                if best.get((text, item), (1,))[0] == 0:
-                    continue
-                stop = min(words.first[text + 1], start + len(target) + limit)
-                edits, length = edit_distance(target, hashes[start:stop], limit)
-                found = (edits, start - int(words.first[text]), length)
-                if edits <= limit and found < best.get((text, item), (limit + 1,)):
-                    best[text, item] = found
+            target = self.hashes[self.first[item]:self.first[item + 1]]
+            found = closest_passage(target, hashes[begin:end], limit)
+            if found:
+                edits, start, length = found
+                best[text, item] = (edits, begin + start - int(words.first[text]), length)
         return [(text, item, begin, length, edits)
                 for (text, item), (edits, begin, length) in sorted(best.items())]
 

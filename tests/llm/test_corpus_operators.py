@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from climetric.llm import (corpus_lookup, decontamination, fingerprints, language_id, language_model, mixing,
                            near_duplicates, repeated_passages, token_files, url_rules, warc)
+from climetric.llm.word_arrays import words_of
 
 LONG = " ".join(f"w{i}" for i in range(60))
 ROWS = [(1, None), (2, ""), (3, LONG), (4, f"x  {LONG} \ny"), (5, LONG[120:]), (None, LONG), (4, LONG + " z"),
@@ -143,6 +145,24 @@ def test_benchmark_leaks_with_edits(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(documents, benchmark).collect()} == {3, 4, 5}
 
 
+@pytest.mark.parametrize("kinds", ["insert delete replace", "delete"])
+@pytest.mark.parametrize("length", [8, 20, 59, 205, 460])
+def test_benchmark_leaks_at_the_limit_of_edits(length, kinds):
+    # Made-up items, each leaked once with as many edits as a leak may have.
+    draws, items, texts = random.Random(length), [], []
+    for i in range(30):
+        items.append([f"i{i}-{j}" for j in range(length)])
+        leak = list(items[-1])
+        for place in sorted(draws.sample(range(length), int(0.15 * length)), reverse=True):
+            kind = draws.choice(kinds.split())
+            leak[place:place + (kind != "insert")] = [] if kind == "delete" else ["new"]
+        texts.append(["before"] * 9 + leak + ["after"] * 9)
+    index = decontamination.BenchmarkIndex(list(range(30)), [" ".join(x) for x in items])
+    found = index.search(words_of(pa.array([" ".join(x) for x in texts])))
+    assert [x[:2] for x in found] == [(i, i) for i in range(30)]
+    assert all(x[4] <= int(0.15 * length) for x in found)
+
+
 def test_archives(spark):
     rows = [(1, "http://a/", "x"), (5, None, "x"), (3, "http://c/", "x"), (5, None, "x"), (None, "u", None),
             (9, "v", ""), (10, "w", "é" * 1_500_000)]
