@@ -163,6 +163,16 @@ def test_benchmark_leaks_at_the_limit_of_edits(length, kinds):
     assert all(x[4] <= int(0.15 * length) for x in found)
 
 
+def test_benchmark_leak_at_the_end_of_the_last_text():
+    item = [f"b{i}" for i in range(12)]
+    index = decontamination.BenchmarkIndex([7], [" ".join(item)])
+    leak = " ".join(["a"] * 5 + item[:7] + item[8:])
+    assert index.search(words_of(pa.array([leak, leak]))) == [(0, 0, 5, 11, 1), (1, 0, 5, 11, 1)]
+    short = [f"s{i}" for i in range(8)]
+    index = decontamination.BenchmarkIndex([7], [" ".join(short)])
+    assert index.search(words_of(pa.array([" ".join(short[1:])]))) == [(0, 0, 0, 7, 1)]
+
+
 def test_archives(spark):
     rows = [(1, "http://a/", "x"), (5, None, "x"), (3, "http://c/", "x"), (5, None, "x"), (None, "u", None),
             (9, "v", ""), (10, "w", "é" * 1_500_000)]
