@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from climetric.llm.corpus_lookup import answer, answers_of, blocks_by_id, sent, sent_table, shares_for
 from climetric.llm.word_arrays import runs, words_of
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 UNSEEN = 0.5
 _RESULT = "doc_id long, n_words long, log_score double, score double, backed_off double"

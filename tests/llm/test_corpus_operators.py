@@ -83,6 +83,13 @@ def test_language_model(documents, blocks, length):
         sorted(expected, key=order)
 
 
+def test_language_model_sees_contexts_of_two_words(spark):
+    rows = [(1, "a b c"), (2, "a b x"), (3, "y b c")]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    # Others hold both pairs of the first text, but not its three words in a row.
+    assert found.where("doc_id = 1").first().backed_off == 1
+
+
 def test_near_duplicates(spark, documents):
     near = LONG.replace("w59", "other")
     rows = documents.select("doc_id", "text").union(spark.createDataFrame([(0, near)], "doc_id long, text string"))
