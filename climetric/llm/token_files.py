@@ -14,6 +14,7 @@ not read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,7 +49,8 @@ class PieceEncoder:
     The tokenizer's pattern never joins characters across certain places: before
     a lone space or around a lone newline between visible characters, and between
     an ASCII letter and a punctuation mark. Texts are cut there, and only pieces
-    not met before go through the tokenizer.
+    not met before go through the tokenizer. A text that holds one of the tokenizer's
+    added tokens, such as an end mark, is one piece, so the token keeps its own id.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -56,7 +58,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        added = [x.content.encode() for x in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
@@ -87,6 +90,15 @@ class PieceEncoder:
         begins[offsets] = True
         return np.flatnonzero(begins[:-1])
 
+    def _without_added(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The cuts, less those inside texts that hold an added token."""
+        found = [x.start() for x in self._added.finditer(data)]
+        if not found:
+            return starts
+        texts = np.searchsorted(offsets, starts, "right")
+        whole = np.isin(texts, np.searchsorted(offsets, found, "right"))
+        return starts[~whole | (starts == offsets[texts - 1])]
+
     def _learn(self, raw: bytes, starts: list[int], ends: list[int]) -> None:
         """Tokenize new pieces and keep their ids behind those of earlier ones."""
         lists = [x.ids for x in self._tokenizer.encode_batch_fast(
@@ -101,7 +113,7 @@ class PieceEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each has."""
         data, offsets = utf8(texts)
-        starts = self._cuts(data, offsets)
+        starts = self._without_added(data, offsets, self._cuts(data, offsets))
         if not len(starts):
             return np.zeros(0, self.dtype), np.zeros(len(texts), np.int64)
         ends = np.append(starts[1:], len(data))

@@ -254,6 +254,18 @@ def test_token_files(documents):
     assert [r.start for r in found] == [sum(x.n_tokens for x in found[:i]) for i in range(len(found))]
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, end = tokenizers.Tokenizer.from_file(path), "<|endoftext|>"
+    # Made-up texts that hold the tokenizer's end mark, or only parts of it.
+    texts = ["a b, c", f"a {end} b", None, f"x{end}{end}y\n{end}\nz", "", end, "a <|endof text|> b", f"é {end}",
+             "<|endof", "text|>", "a b, c"]
+    ids, sizes = token_files.PieceEncoder(path)(pa.array(texts))
+    expected = [plain.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert sizes.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+
+
 def test_fingerprints_add_up(spark):
     rows = [("a b c\nd e\n", "d e\na b c"), (None, ""), (LONG, LONG + " more"), ("a b", "c d")]
     frame = spark.createDataFrame(rows, "one string, two string")
