@@ -29,7 +29,7 @@ from climetric.llm.word_arrays import LETTERS, mixed, pieces_of, runs, span_hash
 EXACT_PLACES, COUNT_PLACES = 4, 256
 #: Text bytes fingerprinted in one step.
 STEP_BYTES = 500_000
-_BYTES = 8 * EXACT_PLACES + 2 * COUNT_PLACES
+_BYTES = 8 * EXACT_PLACES + 4 * COUNT_PLACES
 
 
 def vectors(texts: pa.Array) -> np.ndarray:
@@ -52,7 +52,7 @@ def vectors(texts: pa.Array) -> np.ndarray:
     counts = np.bincount(text_of * COUNT_PLACES + (features % np.uint64(COUNT_PLACES)).astype(np.int64),
                          weights=signs, minlength=n * COUNT_PLACES)
     return np.hstack((exact.view(np.uint8).reshape(n, -1),
-                      counts.astype(np.int64).astype(np.int16).view(np.uint8).reshape(n, -1)))
+                      counts.astype(np.int64).astype(np.int32).view(np.uint8).reshape(n, -1)))
 
 
 def to_text(rows: np.ndarray) -> list[str]:
@@ -64,7 +64,7 @@ def from_text(fingerprints: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"".join(map(base64.b64decode, fingerprints)), np.uint8).reshape(-1, _BYTES)
     cut = 8 * EXACT_PLACES
     return (np.ascontiguousarray(data[:, :cut]).view(np.uint64),
-            np.ascontiguousarray(data[:, cut:]).view(np.int16))
+            np.ascontiguousarray(data[:, cut:]).view(np.int32))
 
 
 def combined(fingerprint: str, other: str, sign: int = 1) -> str:

@@ -272,6 +272,8 @@ def test_fingerprints_add_up(spark):
     found = fingerprints.add_fingerprints(frame, {"one": "f", "two": "g"}, {"alike": ("one", "two")}).collect()
     assert [r.f == r.g for r in found] == [True, True, False, False]
     assert found[0].alike == found[1].alike == 1 and found[2].alike > 0.9 and found[3].alike < 0.5
+    often = fingerprints.to_text(fingerprints.vectors(pa.array(["a " * 40_000, "a " * 20_000])))
+    assert abs(fingerprints.likeness(often[:1], often[1:])[0] - 0.8) < 0.01
     parts = fingerprints.to_text(fingerprints.vectors(pa.array(["a b c", "d e"])))
     assert fingerprints.combined(*parts) == found[0].f
     assert fingerprints.combined(found[0].f, parts[1], -1) == parts[0]
