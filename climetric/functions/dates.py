@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[ T].*)?)?)?$"
 
 
+# Other ways a day is written: day first with dashes or slashes, year first with slashes,
+# and eight digits. Any other text matches the last branch and leaves only the dashes.
+OTHER_DAY_FORMS = (r"(?s)^(?:(\d{1,2})([-/])(\d{1,2})\2(?!0000)(\d{4})|(?!0000)(\d{4})/(\d{1,2})/(\d{1,2})"
+                   r"|(?!0000)(\d{4})(\d\d)(\d\d)|.*)\z")
+_YEAR_MONTH_DAY = "$4$5$8-$3$6$9-$1$7$10"
+
 # Characters trimmed from both ends of the text before parsing.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -49,3 +55,10 @@ def parse_observation_date(text: Column) -> Column:
         & ~stripped.startswith("+") & ~stripped.startswith("-"))
     day = stripped.try_cast("date")
     return F.when(four_digit_year & (F.year(day) >= 1), day)
+
+
+def repair_observation_date(text: Column) -> Column:
+    """Like ``parse_observation_date``, and failing that a day written in one of
+    ``OTHER_DAY_FORMS``. Only texts that do not parse are rewritten."""
+    rewritten = F.regexp_replace(F.btrim(text, F.lit(WHITE_SPACE)), OTHER_DAY_FORMS, _YEAR_MONTH_DAY)
+    return F.coalesce(parse_observation_date(text), rewritten.try_cast("date"))

@@ -18,7 +18,7 @@ from climetric.schema import (
 )
 
 
-def _canonical_nan(df: DataFrame) -> DataFrame:
+def canonical_nan(df: DataFrame) -> DataFrame:
     """Give every NaN the same bit pattern so that NaN equals NaN in grouping."""
     return df.withColumns({
         m: F.when(F.isnan(m), F.lit(float("nan"))).otherwise(F.col(m))
@@ -27,7 +27,7 @@ def _canonical_nan(df: DataFrame) -> DataFrame:
 
 def dedup_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row over all nine columns, with its number of copies."""
-    return (_canonical_nan(raw.select(*READINGS_COLUMNS))
+    return (canonical_nan(raw.select(*READINGS_COLUMNS))
             .groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
@@ -133,7 +133,7 @@ def unknown_city_readings(raw: DataFrame, places: DataFrame) -> DataFrame:
 def duplicate_rows_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows, exact copies, and re-sent rows."""
     content = [c for c in READINGS_COLUMNS if c != LOADED_AT]
-    distinct9 = (_canonical_nan(raw.select(*READINGS_COLUMNS))
+    distinct9 = (canonical_nan(raw.select(*READINGS_COLUMNS))
                  .groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
     distinct8 = distinct9.groupBy(*content).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n"))

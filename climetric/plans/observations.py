@@ -152,8 +152,6 @@ def interpolate_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFram
 # What each job returns, stated in SQL over the stored tables -----------------------------------
 
 _RAW = "Date, City, Temperature, Rainfall, Humidity, WindSpeed, Pressure, source_file, loaded_at"
-_NAME_KEY = ("lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'),"
-             " '\\s+', ' ', 'g'))")
 
 DEDUP_READINGS_SQL = f"SELECT {_RAW}, count(*) AS copies FROM readings GROUP BY ALL"
 
@@ -170,7 +168,7 @@ CITY_NAME_VARIANTS_SQL = f"""
 WITH names AS (
   SELECT City, count(*) AS n FROM readings WHERE City IS NOT NULL GROUP BY City
 ), keyed AS (
-  SELECT {_NAME_KEY.format(c='City')} AS city_key, City, n FROM names
+  SELECT {sql_parts.NAME_KEY.format(c='City')} AS city_key, City, n FROM names
 )
 SELECT city_key, list_sort(list(City)) AS spellings, sum(n)::BIGINT AS rows
 FROM keyed GROUP BY city_key HAVING count(*) >= 2"""
@@ -198,10 +196,10 @@ WITH u AS (
   FROM readings WHERE City IS NOT NULL AND City NOT IN (SELECT City FROM places)
   GROUP BY City
 ), pk AS (
-  SELECT {_NAME_KEY.format(c='City')} AS k, min(City) AS close_match FROM places GROUP BY k
+  SELECT {sql_parts.NAME_KEY.format(c='City')} AS k, min(City) AS close_match FROM places GROUP BY k
 )
 SELECT u.City, u.rows, pk.close_match, u.first_loaded, u.last_loaded
-FROM u LEFT JOIN pk ON {_NAME_KEY.format(c='u.City')} = pk.k"""
+FROM u LEFT JOIN pk ON {sql_parts.NAME_KEY.format(c='u.City')} = pk.k"""
 
 DUPLICATE_ROWS_BY_FILE_SQL = f"""
 WITH d9 AS (SELECT {_RAW}, count(*) AS n FROM readings GROUP BY ALL),

@@ -88,6 +88,11 @@ pairs AS (
   UNION ALL SELECT CityB, CityA FROM pairs
 )"""
 
+# A name without regard to case, spacing and Unicode form; {c} stands for the column.
+NAME_KEY = ("lower(regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'),"
+            " '\\s+', ' ', 'g'))")
+
+
 def csv_fields_sql(line: str) -> str:
     """Fields of a CSV line split on commas outside double quotes, quotes removed."""
     return (f"list_transform(regexp_extract_all({line} || ',', '(\"(?:[^\"]|\"\")*\"|[^,\"]*),', 1), "

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from climetric.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from climetric.streaming import jobs
+from climetric.streaming import jobs, outages
 from climetric.streaming.sinks import KeyedTable
 
 
@@ -36,3 +36,34 @@ def test_alerts_are_logged_once_and_survive_a_replay(spark, workdir):
     os.remove(f"{checkpoint}/commits/2")
     os.remove(f"{checkpoint}/commits/.2.crc")
     assert run() == expected
+
+
+def test_feed_outages_open_close_and_survive_a_replay(spark, workdir):
+    """Made-up feed of two cities: alerts open while a silence lasts and close when it ends,
+    and a batch that runs twice changes nothing."""
+    places = spark.createDataFrame([("A",), ("B",)], "City string")
+    arrivals, target = f"{workdir}/arrivals", f"{workdir}/out"
+
+    def arrive(*rows):
+        spark.createDataFrame(
+            [(day, city, 1.0, 1.0, 1.0, 1.0, 1000.0, "f.csv", dt.datetime(2024, 1, loaded, tzinfo=dt.timezone.utc))
+             for day, city, loaded in rows], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+
+    def run():
+        result = outages.stream_feed_outages(jobs.readings_stream(spark, arrivals), places, target,
+                                             f"{workdir}/checkpoint")
+        return sorted((r.City, r.LastSeen.day, r.ResumedAt and r.ResumedAt.day, r.HoursSilent)
+                      for r in result.collect())
+
+    arrive(("2024-01-01", "A", 2), ("2024-01-01", "B", 2), ("2024-01-02", "C", 3))
+    assert run() == []
+    # An old day is no sign of life, but moves the clock.
+    arrive(("2023-01-01", "A", 8), ("2024-01-07", "B", 8))
+    assert run() == [("A", 2, None, 144.0), ("B", 2, 8, 144.0)]
+    arrive(("2024-01-10", "A", 11), ("2024-01-10", "A", 11), ("2024-01-11", "B", 12))
+    closed = [("A", 2, 11, 216.0), ("B", 2, 8, 144.0), ("B", 8, 12, 96.0)]
+    assert run() == closed
+    # The stream forgets that the last batch was committed, and runs it again.
+    for mark in ("2", ".2.crc"):
+        os.remove(f"{workdir}/checkpoint/commits/{mark}")
+    assert run() == closed
