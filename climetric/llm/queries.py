@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetric.llm import (decontamination, language_id, language_model, mixing, near_duplicates,
-                           repeated_passages, token_files, url_rules, warc)
+from climetric.llm import (byte_pairs, decontamination, language_id, language_model, mixing, near_duplicates,
+                           repeated_passages, token_files, url_rules, warc, whitening)
 from climetric.sources.tables import read_table
 
 #: Hosts and paths that are allowed or blocked whatever was mined.
@@ -26,10 +26,12 @@ KEPT_RULES = (
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 #: Tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+#: Vocabulary of ranks within the same folder.
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,17 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     files = token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file(), END_ID)
     return token_files.read_token_files(files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents turned into ids by a merge table and back: number and digests of both."""
+    ranks = tokenizer_file(RANKS)
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.decode_texts(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading components of all embeddings, with unit variance and uncorrelated."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from climetric.llm.corpus_lookup import answer, answers_of, blocks_by_id, sent, sent_table, shares_for
-from climetric.llm.word_arrays import runs, words_of
+from climetric.llm.word_arrays import kept_text, runs, words_of
 
 WINDOW = 13
 _RESULT = ("doc_id long, n_words long, n_removed long, "
@@ -64,20 +64,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
 
 def _without(doc_ids: pa.ChunkedArray, words, gone: np.ndarray) -> pa.Table:
-    texts = len(words.first) - 1
-    kept = np.flatnonzero(~gone)
     text_of = words.text_of
-    # A kept word brings the byte behind it along as a space, but for a text's last one.
-    inner = np.append(text_of[kept][1:] == text_of[kept][:-1], False)[:len(kept)]
-    data = np.append(words.data, np.uint8(32))
-    data[words.ends[kept[inner]]] = 32
-    edges = np.zeros(len(data) + 1, np.int8)
-    edges[words.starts[kept]] += 1
-    edges[words.ends[kept] + inner] -= 1
-    chosen = np.cumsum(edges[:-1], dtype=np.int8) > 0
-    offsets = np.concatenate(([0], np.cumsum(chosen)))[words.offsets]
-    text = pa.Array.from_buffers(pa.large_string(), texts,
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[chosen])])
     # Spans of removed words; one ends where its text does.
     begins = np.flatnonzero(gone & np.concatenate(([True], ~gone[:-1] | (text_of[1:] != text_of[:-1])))[:len(gone)])
     stops = np.flatnonzero(gone & np.concatenate((~gone[1:] | (text_of[1:] != text_of[:-1]), [True]))[:len(gone)]) + 1
@@ -88,4 +75,4 @@ def _without(doc_ids: pa.ChunkedArray, words, gone: np.ndarray) -> pa.Table:
     return pa.table({
         "doc_id": doc_ids, "n_words": words.counts,
         "n_removed": np.diff(np.concatenate(([0], np.cumsum(gone)))[words.first]),
-        "removed": lists, "kept": text.cast(pa.string())})
+        "removed": lists, "kept": kept_text(words, ~gone).cast(pa.string())})

@@ -99,10 +99,12 @@ class PieceEncoder:
         whole = np.isin(texts, np.searchsorted(offsets, found, "right"))
         return starts[~whole | (starts == offsets[texts - 1])]
 
+    def _tokenize(self, pieces: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def _learn(self, raw: bytes, starts: list[int], ends: list[int]) -> None:
         """Tokenize new pieces and keep their ids behind those of earlier ones."""
-        lists = [x.ids for x in self._tokenizer.encode_batch_fast(
-            [raw[a:b].decode() for a, b in zip(starts, ends)], add_special_tokens=False)]
+        lists = self._tokenize([raw[a:b].decode() for a, b in zip(starts, ends)])
         held = int(self._ends[-1])
         stops = held + np.cumsum([len(x) for x in lists])
         if stops[-1] > len(self._ids):

@@ -9,7 +9,7 @@ agree between tasks, executors and sessions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,3 +137,30 @@ def runs(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
     total = int(counts.sum())
     begins = np.repeat(first[:-1] - (np.cumsum(counts) - counts), counts) + np.arange(total)
     return span_hashes(hashes, begins, begins + length), begins
+
+
+def prefix_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function that gives the hash of the ``length`` words from each of some places on.
+
+    Hashes of one length agree where the words do; the running sum is made only once.
+    """
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(
+        hashes * _power_table(_BASE, len(hashes)), dtype=np.uint64)))
+    back = _power_table(_BASE_INVERSE, len(sums))
+    return lambda places, length: (sums[places + length] - sums[places]) * back[places]
+
+
+def kept_text(words: Words, kept: np.ndarray) -> pa.Array:
+    """The texts with only the words marked in ``kept``, joined by single spaces."""
+    chosen_words, text_of = np.flatnonzero(kept), words.text_of
+    # A kept word brings the byte behind it along as a space, but for a text's last one.
+    inner = np.append(text_of[chosen_words][1:] == text_of[chosen_words][:-1], False)[:len(chosen_words)]
+    data = np.append(words.data, np.uint8(32))
+    data[words.ends[chosen_words[inner]]] = 32
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[words.starts[chosen_words]] += 1
+    edges[words.ends[chosen_words] + inner] -= 1
+    chosen = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    offsets = np.concatenate(([0], np.cumsum(chosen)))[words.offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(words.first) - 1,
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[chosen])])
