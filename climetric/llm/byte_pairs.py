@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words up to this many bytes are kept as lists while they are contracted.
 SHORT_BYTES = 40
 #: Memory that one worker's queries may take before they use the disk.
-QUERY_MEMORY = "300MB"
+QUERY_MEMORY = "200MB"
 
 # Every way to cut a token into two others. A result is early when it is itself part of a
 # token of lower rank: only then can a merge open the way for a merge that goes before.
@@ -111,15 +111,18 @@ class Vocabulary:
     def __init__(self, ranks_file: str) -> None:
         with reader(ranks_file) as stream:
             lines = [x.split() for x in stream.read().splitlines() if x.strip()]
+        self._has_merges = False
         self._queries = duckdb.connect(config={"threads": 1, "memory_limit": QUERY_MEMORY})
         vocabulary = pa.table({"token": [base64.b64decode(x).hex().upper() for x, _ in lines],
                                "id": pa.array([int(x) for _, x in lines], pa.int32())})
         self._queries.register("given", vocabulary)
         self._queries.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
-        self._queries.execute(MERGES)
 
     def encode(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word."""
+        """The ids of each word. The first call makes the table of merges."""
+        if not self._has_merges:
+            self._queries.execute(MERGES)
+            self._has_merges = True
         found: list[list[int]] = [[]] * len(words)
         for query, long in ((ENCODE_SHORT, False), (ENCODE_LONG, True)):
             own = [i for i, x in enumerate(words) if (len(x) > SHORT_BYTES) is long]

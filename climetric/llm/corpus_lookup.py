@@ -22,7 +22,7 @@ BLOCK_BYTES = 4_000_000
 SHARE_HASHES = 1_000_000
 #: Quantiles of doc_id from which block bounds are taken.
 KNOTS = 64
-_SENT = "kind int, share int, block int, hashes binary, counts binary"
+SENT = "kind int, share int, block int, hashes binary, counts binary"
 _ANSWERED = "kind int, share int, block int, answers binary"
 
 
@@ -92,9 +92,17 @@ def answer(grouped: DataFrame, send: Callable[[pa.Table], pa.Table],
            reply: Callable[[np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]) -> DataFrame:
     """Answers for every block: columns kind, share, block and answers (packed).
 
-    ``send`` turns a block's documents into ``sent_table`` rows. ``reply`` gets the hashes
-    of a share, the block each came from, and their counts, with equal hashes side by side
-    in ascending block order, and returns one value each.
+    ``send`` turns a block's documents into ``sent_table`` rows; see ``total_up`` for ``reply``.
+    """
+    return total_up(grouped.groupBy("block").applyInArrow(send, SENT), reply)
+
+
+def total_up(sent_rows: DataFrame,
+             reply: Callable[[np.ndarray, np.ndarray, np.ndarray | None], np.ndarray]) -> DataFrame:
+    """Answers to rows that blocks have sent.
+
+    ``reply`` gets the hashes of a share, the block each came from, and their counts, with
+    equal hashes side by side in ascending block order, and returns one value each.
     """
 
     def reply_to_share(table: pa.Table) -> pa.Table:
@@ -114,8 +122,7 @@ def answer(grouped: DataFrame, send: Callable[[pa.Table], pa.Table],
                          "answers": pa.array([pack(x) for x in np.split(replies, np.cumsum(sizes)[:-1])],
                                              pa.binary())})
 
-    return (grouped.groupBy("block").applyInArrow(send, _SENT)
-            .groupBy("kind", "share").applyInArrow(reply_to_share, _ANSWERED))
+    return sent_rows.groupBy("kind", "share").applyInArrow(reply_to_share, _ANSWERED)
 
 
 def answers_of(table: pa.Table, kind: int, dtype: type) -> np.ndarray:

@@ -9,9 +9,9 @@ inserted, deleted or replaced. Every leak is found:
    benchmark, since every edit touches at most two. Other places are passed over.
 3. What is left is compared with the item word by word.
 
-Defined cases: items of fewer than ``LEAST_WORDS`` words, null ones included, are
-too short to tell a leak from chance and match nothing; null and empty texts hold no
-leak; repeated rows are each reported.
+Defined cases: items of fewer than ``EDITED_WORDS`` words leak only word for word, and those
+of fewer than ``LEAST_WORDS``, null ones included, match nothing, since any text may hold
+them; null and empty texts hold no leak; repeated rows are each reported.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from climetric.llm.word_arrays import Words, mixed, runs, span_hashes, steps, wo
 
 #: Edited words that a leak may have, as a share of the item's words.
 EDITS = 0.15
-LEAST_WORDS = 8
+EDITED_WORDS, LEAST_WORDS = 8, 3
 #: Items searched for in one pass over the documents.
 PASS_ITEMS = 50_000
 
@@ -73,7 +73,7 @@ class BenchmarkIndex:
         self.known = np.zeros(self.slots, dtype=bool)
         self.known[pairs % np.uint64(self.slots)] = True
         self.counts = found.counts
-        self.limits = (EDITS * self.counts).astype(np.int64)
+        self.limits = np.where(self.counts >= EDITED_WORDS, EDITS * self.counts, 0).astype(np.int64)
         lengths = np.where(self.counts >= LEAST_WORDS, self.counts // (self.limits + 1), 0)
         #: Per length of piece: sorted hashes, and the item and place in it of each.
         self.pieces: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []

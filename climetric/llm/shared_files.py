@@ -25,13 +25,13 @@ def create(folder: str, suffix: str):
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     system, place = _opened(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
-    return path, system.open_output_stream(place)
+    return path, system.open_output_stream(place, compression=None)
 
 
 def reader(path: str):
-    """A stream over a file, from its start."""
+    """A stream over a file's own bytes, from its start, whatever its name says."""
     system, place = _opened(path)
-    return system.open_input_stream(place)
+    return system.open_input_stream(place, compression=None)
 
 
 def random_access(path: str):

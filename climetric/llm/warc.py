@@ -47,7 +47,7 @@ def _record_id(*parts: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, '/'.join(map(str, parts)))}>"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, date: str,
+def _record(page_id: int | None, url: str | None, payload: memoryview, digest: str, date: str,
             revisit: bool, row: int | None) -> Iterator[bytes]:
     """A record in gzip pieces. Without ``row`` it is the one that revisits refer to."""
     size = len(_HTTP) + (0 if revisit else len(payload))
@@ -106,7 +106,7 @@ def write_archives(pages: DataFrame, date: str, folder: str | None = None,
                 if stream is None:
                     path, stream = shared_files.create(target, ".warc.gz")
                     records = 0
-                body = html.as_buffer().to_pybytes() if html.is_valid else b""
+                body = memoryview(html.as_buffer() if html.is_valid else b"")
                 digest = base64.b32encode(bytes.fromhex(sha.as_py())).decode()
                 for piece in _record(page_id.as_py(), url.as_py(), body, digest, date,
                                      revisit.as_py(), row.as_py()):
@@ -126,20 +126,38 @@ def write_archives(pages: DataFrame, date: str, folder: str | None = None,
                                "archive-list")[0]
 
 
+def _head(stream: gzip.GzipFile, path: str) -> dict[str, str] | None:
+    """The header fields of the next record, names in lower case; None at the end."""
+    while (line := stream.readline()) in (b"\r\n", b"\n"):
+        pass
+    if not line:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise ValueError(f"{path}: a record begins with {line[:40]!r}")
+    head: dict[str, str] = {}
+    name = ""
+    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+        text = line.decode(errors="replace")
+        if text[0] in " \t":  # a field that goes on
+            head[name] += " " + text.strip()
+            continue
+        name, _, value = text.partition(":")
+        name = name.lower()
+        head[name] = value.strip()
+    return head
+
+
 def _chunks(path: str) -> Iterator[dict]:
     """The chunk rows of one archive file."""
     with shared_files.reader(path) as raw, gzip.GzipFile(fileobj=raw) as stream:
-        while line := stream.readline():
-            if not line.startswith(b"WARC/"):
-                raise ValueError(f"{path}: a record begins with {line[:40]!r}")
-            head = {}
-            while (line := stream.readline()) not in (b"\r\n", b""):
-                name, _, value = line.decode().partition(":")
-                head[name.lower()] = value.strip()
+        while (head := _head(stream, path)) is not None:
             left = int(head["content-length"])
-            while left > 0 and (line := stream.readline(left)) != b"\r\n":
-                left -= len(line)
-            left -= 2
+            if head.get("content-type", "").lower().startswith("application/http"):
+                # The payload begins behind the empty line that ends the HTTP headers.
+                while left > 0 and (line := stream.readline(left)):
+                    left -= len(line)
+                    if line in (b"\r\n", b"\n"):
+                        break
             digest, size, number = hashlib.sha1(), 0, 0
             while True:
                 data = stream.read(min(left, CHUNK_BYTES))
@@ -148,7 +166,7 @@ def _chunks(path: str) -> Iterator[dict]:
                 left -= len(data)
                 size += len(data)
                 digest.update(data)
-                yield {"record_id": head["warc-record-id"], "record_type": head["warc-type"],
+                yield {"record_id": head.get("warc-record-id"), "record_type": head.get("warc-type"),
                        "page_id": int(head["page-id"]) if "page-id" in head else None,
                        "refers_to_record": head.get("warc-refers-to"), "url": head.get("warc-target-uri"),
                        "chunk": number, "data": data, "bytes_so_far": size,
@@ -156,11 +174,13 @@ def _chunks(path: str) -> Iterator[dict]:
                 number += 1
                 if not left:
                     break
-            stream.read(4)
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """The chunk table of the archive files listed in the column ``path``."""
+    """The chunk table of the gzipped archive files listed in the column ``path``.
+
+    Records of every type are read; those that carry an HTTP message give its body.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,7 @@
 """The corpus operators against plain versions, on small rows made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import math
 import os
@@ -180,6 +181,12 @@ def test_benchmark_leak_at_the_end_of_the_last_text():
     assert index.search(words_of(pa.array([" ".join(short[1:])]))) == [(0, 0, 0, 7, 1)]
 
 
+def test_short_benchmark_items_match_word_for_word():
+    index = decontamination.BenchmarkIndex([1, 2, 3, 4], ["what is it", "a b", "one two three four five six seven", None])
+    texts = ["x what is it y a b", "what is that", "one two three four five six seven", "one two three four five six"]
+    assert [x[:2] for x in index.search(words_of(pa.array(texts)))] == [(0, 0), (2, 2)]
+
+
 def test_archives(spark):
     rows = [(1, "http://a/", "x"), (5, None, "x"), (3, "http://c/", "x"), (5, None, "x"), (None, "u", None),
             (9, "v", ""), (10, "w", "é" * 1_500_000)]
@@ -194,6 +201,29 @@ def test_archives(spark):
     assert len(large) == 3 and b"".join(r.data for r in large).decode() == "é" * 1_500_000
 
 
+def test_archives_are_plain_gzip_and_other_archives_are_read(spark, workdir):
+    pages = spark.createDataFrame([(1, "http://a/", "one\n\ntwo"), (2, "http://b/", "é")],
+                                  "page_id long, url string, html string")
+    for row in warc.write_archives(pages, "2024-01-01T00:00:00Z").collect():
+        with gzip.open(row.path.removeprefix("file:")) as stream:
+            text = stream.read()
+        assert text.count(b"WARC/1.1\r\n") == row.records and text.endswith(b"\r\n\r\n")
+    # A made-up archive as other tools write them, with records that hold no HTTP message.
+    records = [("warcinfo", "application/warc-fields", b"software: none\r\n\r\nmore: text\r\n"),
+               ("resource", "text/plain", b"first\n\nsecond"), ("metadata", None, b""),
+               ("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\nbody\r\n\r\nend")]
+    path = os.path.join(workdir, "made-up.warc.gz")
+    with open(path, "wb") as file:
+        for number, (kind, content, data) in enumerate(records):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{number}>\r\nWARC-Target-URI: http://x/\r\n y\r\n"
+            head += f"Content-Type: {content}\r\n" if content else ""
+            file.write(gzip.compress(f"{head}Content-Length: {len(data)}\r\n\r\n".encode() + data + b"\r\n\r\n"))
+    found = warc.read_archives(spark.createDataFrame([(path,)], "path string")).orderBy("record_id").collect()
+    assert [(r.record_type, bytes(r.data)) for r in found] == [
+        *((kind, data) for kind, _, data in records[:3]), ("response", b"body\r\n\r\nend")]
+    assert {r.url for r in found} == {"http://x/ y"}
+
+
 def test_url_rules(spark):
     rules = (url_rules.UrlRule("allow", "org"), url_rules.UrlRule("block", "e.org", "/es/"))
     rows = [(1, "http://A.E.org/es/1?x"), (2, "https://e.org/en#/es/"), (3, "http://notorg/es/"), (4, None),
