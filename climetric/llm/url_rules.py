@@ -3,7 +3,7 @@
 A kept rule names a host and the beginning of a path; it fits the host and its
 subdomains, and the longest fitting rule decides. For other URLs, FP-growth finds the
 combinations of URL tokens that go along with a label; of those, the ones with enough
-support and confidence become rules. Each is filed under its rarest token, so a URL is
+support, whose pages are bad more often than chance explains, become rules. Each is filed under its rarest token, so a URL is
 held only against rules that share one with it, and the surest rule that it holds in
 full decides. A URL that no rule fits is allowed.
 
@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 
 from climetric.session import materialize, materialize_counted
 
-#: Share of the labelled pages that must hold a combination, and of those that must be bad.
-SUPPORT, CONFIDENCE = 0.001, 0.6
+#: Least share of the labelled pages that are bad and hold a combination, and the share of a
+#: combination's pages that bad ones must exceed.
+SUPPORT, CONFIDENCE = 0.001, 0.5
+#: Standard errors by which that share must exceed the share of bad pages overall. Thousands
+#: of combinations are tried, so it takes more than the usual two.
+SURPRISE = 4.0
 #: A combination also needs this many labelled pages, however few there are in all.
 LEAST_PAGES = 10
 _BAD, _GOOD = "label bad", "label good"
@@ -68,33 +72,69 @@ def kept_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     return F.greatest(none, none, *fits)
 
 
-def mine_rules(pages: DataFrame, labels: DataFrame, support: float = SUPPORT,
-               confidence: float = CONFIDENCE) -> DataFrame:
-    """Rules from labelled pages: tokens, token (the rarest of them), confidence and support.
+def _labelled_items(pages: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Labelled URLs as sets of ``items`` for mining, the ``tokens`` behind each item, and the
+    numbers of labelled and of bad URLs.
 
-    ``labels`` has page_id and bad (boolean). Of a rule and a shorter one within it, the
-    longer stays only if it is surer.
+    Tokens that occur in exactly the same URLs are one item, named by the smallest of them:
+    they cannot be told apart, and apart they would double the combinations with every token.
+    A token of all URLs says nothing and is no item.
     """
     labelled, rows = materialize_counted(
         pages.select("page_id", url_tokens(F.col("url")).alias("tokens"))
         .join(labels.select("page_id", F.coalesce("bad", F.lit(False)).alias("bad")), "page_id")
-        .select("tokens", F.concat("tokens", F.array(F.when(F.col("bad"), _BAD).otherwise(_GOOD)))
-                .alias("items")), "labelled-urls")
+        .select(F.monotonically_increasing_id().alias("row"), "tokens", "bad"), "labelled-urls")
+    mark = F.xxhash64("row")
+    tokens = labelled.select("row", "bad", F.explode("tokens").alias("token"))
+    where = tokens.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(mark, 24)).alias("high"),
+        F.sum(mark.bitwiseAND(0xFFFFFF)).alias("low"))
+    # Tokens of one item stand in one URL, so these lists are never longer than a URL.
+    items = materialize(where.where(F.col("n") < rows).groupBy("n", "high", "low").agg(
+        F.min("token").alias("item"), F.array_sort(F.collect_list("token")).alias("members")).drop("high", "low"),
+        "url-items")
+    baskets = tokens.join(items.select(F.col("item").alias("token")), "token").groupBy("row", "bad").agg(
+        F.collect_list("token").alias("items"))
+    bad = labelled.agg(F.count_if("bad")).first()[0]
+    return baskets, items, rows, bad
+
+
+def mine_rules(pages: DataFrame, labels: DataFrame, support: float = SUPPORT,
+               confidence: float = CONFIDENCE, surprise: float = SURPRISE) -> DataFrame:
+    """Rules from labelled pages: tokens, token (the rarest of them), confidence and support.
+
+    ``labels`` has page_id and bad (boolean). A combination of tokens is a rule when most of
+    its pages are bad, and by more than chance: their share lies at least ``surprise``
+    standard errors above that of all pages. Of a rule and a shorter one within it, the longer
+    stays only if it is surer.
+    """
+    baskets, items, rows, bad = _labelled_items(pages, labels)
+    label = F.array(F.when(F.col("bad"), _BAD).otherwise(_GOOD))
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, LEAST_PAGES / max(1, rows))),
-                     minConfidence=confidence).fit(labelled)
+                     minConfidence=confidence).fit(baskets.select(F.concat("items", label).alias("items")))
+    share = bad / max(1, rows)
+    # The support of a rule counts the bad pages alone; confidence leads back to all of its pages.
+    fitted = baskets.count()
+    pages_of = F.col("support") * fitted / F.col("confidence")
+    error = F.sqrt(F.lit(share * (1 - share)) / pages_of)
     found = (model.associationRules.where(F.col("consequent")[0] == _BAD)
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    found = materialize(found.where(~F.exists("tokens", lambda x: x.startswith("label "))), "url-rules")
-    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    placed = found.select("*", F.explode("tokens").alias("token")).join(counts, "token")
-    filed = placed.groupBy("tokens", "confidence", "support").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
+             .where(~F.exists("antecedent", lambda x: x.startswith("label ")))
+             .where((F.col("confidence") > confidence) & (F.col("confidence") - share >= surprise * error))
+             .select(F.array_sort("antecedent").alias("tokens"), "confidence",
+                     (F.col("support") * fitted / max(1, rows)).alias("support")))
+    found = materialize(found, "url-rules")
+    placed = found.select("*", F.explode("tokens").alias("item")).join(items, "item")
+    filed = placed.groupBy("tokens", "confidence", "support").agg(
+        F.min_by("item", F.struct("n", "item")).alias("token"),
+        F.array_sort(F.flatten(F.collect_list("members"))).alias("members"))
     shorter = filed.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"),
                            F.col("token").alias("part_token"))
-    spread = filed.select("*", F.explode("tokens").alias("own"))
+    spread = filed.select("tokens", "confidence", F.explode("tokens").alias("own"))
     surpassed = (spread.join(shorter, F.col("own") == F.col("part_token"))
                  .where((F.size("part") < F.size("tokens")) & (F.col("part_confidence") >= F.col("confidence"))
                         & (F.size(F.array_except("part", "tokens")) == 0)).select("tokens").distinct())
-    return materialize(filed.join(surpassed, "tokens", "left_anti"), "url-rules")
+    return materialize(filed.join(surpassed, "tokens", "left_anti").select(
+        F.col("members").alias("tokens"), "confidence", "support", "token"), "url-rules")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], mined: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -246,6 +247,39 @@ def test_mined_url_rules(spark):
     assert url_rules.mine_rules(pages, labels.limit(0)).count() == 0
 
 
+def test_mined_url_rules_equal_a_count_of_all_combinations(spark):
+    # Made-up URLs of six tokens that come and go; two of them always come together.
+    draw, rows = random.Random(8), []
+    for i in range(600):
+        held = [x for x in ("pills", "cheap", "news", "shop", "blog") if draw.random() < 0.4]
+        held += ["xx", "yy"] if draw.random() < 0.3 else []
+        bad = draw.random() < (0.9 if {"pills", "shop"} <= set(held) else 0.8 if "xx" in held else 0.2)
+        rows.append((i, "http://site.com/" + "/".join(held), bad))
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    sets = [(set(re.findall("[a-z]+", url.split("//")[1])), bad) for _, url, bad in rows]
+    base, rules = sum(bad for _, bad in sets) / len(sets), {}
+    tokens = sorted(set().union(*(x for x, _ in sets)) - {"site", "com", "yy"})
+    for size in range(1, len(tokens) + 1):
+        for combination in itertools.combinations(tokens, size):
+            own = [bad for held, bad in sets if held.issuperset(combination)]
+            if sum(own) >= 10 and sum(own) / len(own) > 0.5 and (
+                    sum(own) / len(own) - base >= 4 * math.sqrt(base * (1 - base) / len(own))):
+                rules[combination] = sum(own) / len(own)
+    kept = {c: x for c, x in rules.items() if not any(set(o) < set(c) and y >= x for o, y in rules.items())}
+    expected = {tuple(sorted([*c, *(["yy"] if "xx" in c else [])])): round(x, 9) for c, x in kept.items()}
+    found = url_rules.mine_rules(pages.select("page_id", "url"), pages.select("page_id", "bad")).collect()
+    assert {tuple(r.tokens): round(r.confidence, 9) for r in found} == expected and len(expected) > 2
+
+
+def test_long_urls_of_one_shape_are_mined_soon(spark):
+    # Made-up URLs of thirty tokens each: apart they would make a billion combinations.
+    shapes = ["/".join(f"{k}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(30)) for k in ("good", "bad")]
+    pages = spark.createDataFrame([(i, f"http://s.com/{shapes[i % 2]}/{i}", i % 2 == 1) for i in range(80)],
+                                  "page_id long, url string, bad boolean")
+    found = url_rules.mine_rules(pages.select("page_id", "url"), pages.select("page_id", "bad")).collect()
+    assert [(len(r.tokens), r.confidence, r.support) for r in found] == [(30, 1.0, 0.5)]
+
+
 def test_languages(spark):
     rows = [("the cat and the dog were here with that", "en"), ("der hund und die katze waren nicht hier", "de"),
             ("кошка и собака были здесь вместе", "ru"), (None, "en"), ("x", None)] * 20
