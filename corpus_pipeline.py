@@ -15,14 +15,25 @@ from climetric.session import materialize
 from climetric.sources.tables import read_table
 
 
+#: Languages to keep (None: every language that labels teach), and how surely a text must be
+#: in one: the share of its letters, or for a text in one language how far it leads the others.
+LANGUAGES: tuple[str, ...] | None = None
+LEAST_SCORE = 0.6
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
+    """Drop documents that are not clearly in one of the languages to keep.
+
+    These are texts without a letter, texts that mix languages in equal parts, and scraps too
+    short to tell. Without any labelled document, every text with a letter stays.
+    """
     model = language_id.train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language_id.label_languages(
         docs.select(F.struct("*").alias("document"), "text"), model, ("document",))
-    return labelled.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
+    wanted = F.col("lang_pred").isin(*(LANGUAGES or model.languages))
+    return labelled.where(wanted & (F.col("score") >= LEAST_SCORE)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
