@@ -11,10 +11,9 @@ from pyspark.sql import types as T
 
 from climetric.schema import MISSING_TOKENS
 
-# A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted field. (\z is the very end of the text; $
-# would also match before a final carriage return.)
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field and the comma behind it, read from the left: plain text and closed quoted parts. A
+# quote that nothing closes is text like any other, so it spoils no field but its own.
+_FIELD = r'([^",]*+(?:(?:"[^"]*+"|"(?![^"]*"))[^",]*+)*+),'
 _QUOTED = r'(?s)^".*"\z'
 # A plain decimal number: optional sign, digits with an optional fraction.
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
@@ -39,7 +38,7 @@ def csv_fields(line: Column) -> Column:
     a doubled quote inside a quoted field stands for one quote. Lines without
     any quote take a plain split.
     """
-    quoted = F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), F.lit(1)), _unquote)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 

@@ -20,10 +20,11 @@ from climetric.functions.dates import parse_observation_date
 from climetric.schema import (
     CITY, CLEAN_COLUMNS, DATE, MEASURES, MONTH, READINGS_COLUMNS, YEAR,
 )
-from climetric.session import materialize_counted
+from climetric.session import materialize_measured
 
-# Largest number of group rows that is broadcast to every executor.
+# Most group rows, and most bytes of them, that are broadcast to every executor.
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 200_000_000
 
 
 def parse_date(df: DataFrame, column: str = DATE, out: str | None = None) -> DataFrame:
@@ -70,12 +71,13 @@ def attach_group_stat(df: DataFrame, stats: DataFrame, keys: Sequence[str],
     """Many-to-one join (left by default) of rows to their group's statistics.
 
     ``stats`` is computed once into the checkpoint folder; it is broadcast only
-    when its row count is within ``max_broadcast_rows``. Otherwise both sides
+    when it has at most ``max_broadcast_rows`` rows and ``BROADCAST_BYTE_LIMIT``
+    bytes. Otherwise both sides
     are shuffled on the keys and adaptive execution splits skewed keys. With
     ``null_safe`` a null key matches a null key.
     """
-    stats, rows = materialize_counted(stats, "group-stats")
-    if rows <= max_broadcast_rows:
+    stats, rows, size = materialize_measured(stats, "group-stats")
+    if rows <= max_broadcast_rows and size <= BROADCAST_BYTE_LIMIT:
         stats = F.broadcast(stats)
     if not null_safe:
         return df.join(stats, list(keys), how)
@@ -89,8 +91,8 @@ def semi_join_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of ``df`` whose keys occur in ``keys_df``; the key set is materialised,
     counted and broadcast when small, so the rows are not shuffled."""
-    key_set, rows = materialize_counted(keys_df.select(*keys).distinct(), "key-set")
-    if rows <= max_broadcast_rows:
+    key_set, rows, size = materialize_measured(keys_df.select(*keys).distinct(), "key-set")
+    if rows <= max_broadcast_rows and size <= BROADCAST_BYTE_LIMIT:
         key_set = F.broadcast(key_set)
     return df.join(key_set, list(keys), "left_semi")
 

@@ -39,8 +39,9 @@ def run_summary_job(files: DataFrame, lines: DataFrame, output_dir: str,
     """Read the landing CSV files by position, clean, summarise and write the dated
     snapshot. Logs rows read and kept; any error is logged and re-raised."""
     try:
-        rows = landing.fixed_schema_read(
-            cleaning.semi_join_keys(lines, landing.input_files(files), ["file_path"]))
+        # The text is parsed once; the means and the summary read typed rows.
+        rows = materialize(landing.fixed_schema_read(
+            cleaning.semi_join_keys(lines, landing.input_files(files), ["file_path"])), "typed-rows")
         counts = Observation("stage_row_counts")
         monthly = summarise_fixed_rows(rows, counts)
         metrics = counts.get

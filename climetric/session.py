@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,11 +53,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 def materialize_counted(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     """``materialize``, also returning the row count observed while writing."""
+    stored, rows, _ = materialize_measured(df, name)
+    return stored, rows
+
+
+def materialize_measured(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int, int]:
+    """``materialize``, also returning the row count and about how many bytes the rows take
+    in memory: 8 for every value, and the length of texts."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    rows = Observation(f"{name}-rows-{uuid.uuid4().hex}")
-    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.parquet(path), int(rows.get["rows"])
+    seen = Observation(f"{name}-rows-{uuid.uuid4().hex}")
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)).cast("long")
+             for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    length = sum(texts, F.lit(8 * len(df.columns)).cast("long"))
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum(length).alias("bytes")).write.parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"]), int(seen.get["bytes"] or 0)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -29,15 +29,14 @@ def write_snapshot(df: DataFrame, output_dir: str, execution_date: str,
                    sort_keys: tuple[str, ...] = (), num_files: int = 1) -> str:
     """Write ``df`` as the dated snapshot ``<output_dir>/weather_summary_<date>``.
 
-    With ``sort_keys`` the rows are globally sorted; ``num_files`` range
-    partitions keep the order across files (one file by default).
+    With ``sort_keys`` the rows are sorted within the file; ``num_files`` range
+    partitions keep the order across several files (one by default).
     """
     path = snapshot_path(output_dir, execution_date)
+    out = (df.repartitionByRange(num_files, *sort_keys) if sort_keys and num_files > 1
+           else df.repartition(num_files))
     if sort_keys:
-        out = (df.repartitionByRange(num_files, *sort_keys).sortWithinPartitions(*sort_keys)
-               if num_files > 1 else df.orderBy(*sort_keys).coalesce(1))
-    else:
-        out = df.repartition(num_files)
+        out = out.sortWithinPartitions(*sort_keys)
     out.write.mode("overwrite").parquet(path)
     log.info("snapshot written: %s", path)
     return path

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+
 from climetric.operators import cleaning, summary
 from climetric.plans import summaries
-from climetric.sources import tables
+from climetric.sources import files, tables
 
 
 def _plan(df) -> str:
@@ -28,3 +32,26 @@ def test_means_join_shuffles_above_the_broadcast_limit(spark, sf001):
     big = summary.monthly_summary(cleaning.clean_observations(raw, max_broadcast_rows=0))
     assert "BroadcastHashJoin" not in _plan(big.select("City"))
     assert sorted(map(str, small.collect())) == sorted(map(str, big.collect()))
+
+
+def test_few_but_wide_groups_are_not_broadcast(spark, monkeypatch):
+    rows = spark.range(20).selectExpr("cast(id % 4 as string) AS k", "id")
+    stats = spark.range(4).selectExpr("cast(id as string) AS k", "repeat('x', 1000) AS label")
+    joined = cleaning.attach_group_stat(rows, stats, ["k"])
+    assert "Broadcast" in joined._jdf.queryExecution().toString()
+    monkeypatch.setattr(cleaning, "BROADCAST_BYTE_LIMIT", 3000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = cleaning.attach_group_stat(rows, stats, ["k"])
+        assert "BroadcastHashJoin" not in wide._jdf.queryExecution().toString()
+        assert sorted(wide.collect()) == sorted(joined.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_snapshot_of_one_file_is_in_order(spark, workdir):
+    table = spark.range(5000).selectExpr("(id * 7919) % 5000 AS k").repartition(8)
+    path = files.write_snapshot(table, workdir, "2024-01-01", sort_keys=("k",))
+    stored = [p for p in os.listdir(path) if p.endswith(".parquet")]
+    assert len(stored) == 1
+    assert pq.read_table(os.path.join(path, stored[0])).column("k").to_pylist() == list(range(5000))

@@ -22,6 +22,10 @@ def _one(spark, expr, value, schema="t string"):
     ('2024-01-01,"Harbor, North",1.5', ["2024-01-01", "Harbor, North", "1.5"]),
     ('x,"say ""hi""",y', ["x", 'say "hi"', "y"]),
     ("#~~~~", ["#~~~~"]),
+    ('2024-01-01,"Har,1,2', ["2024-01-01", '"Har', "1", "2"]),
+    ('"A, B",x"y,3', ["A, B", 'x"y', "3"]),
+    ('a"b,c"d,e', ['a"b,c"d', "e"]),
+    ('"' + "x," * 50_000 + '",1', ["x," * 50_000, "1"]),
     ("", [""]),
 ])
 def test_csv_fields(spark, line, fields):
