@@ -10,18 +10,21 @@ all documents costs one entry per block, and one row carries thousands of hashes
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climetric.session import materialize
+
 #: Text bytes in a block, and hashes answered in one group, on average.
 BLOCK_BYTES = 4_000_000
 SHARE_HASHES = 1_000_000
-#: Quantiles of doc_id from which block bounds are taken.
-KNOTS = 64
+#: Ids are sorted in ranges of about so many blocks, and in so many ranges at most.
+RANGE_BLOCKS, MOST_RANGES = 8, 10_000
 SENT = "kind int, share int, block int, hashes binary, counts binary"
 _ANSWERED = "kind int, share int, block int, answers binary"
 
@@ -41,31 +44,55 @@ def shares_for(text_bytes: int, kinds: int = 1) -> int:
     return max(1, text_bytes * kinds // 6 // SHARE_HASHES)
 
 
+def block_starts(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """The least doc_id of every block, ascending, and the corpus's size in bytes.
+
+    Blocks are cut where the texts before them, by ascending doc_id, fill another
+    ``BLOCK_BYTES``; so ids may lie in any pattern, and a block is at most one text longer.
+    Only ids and sizes are sorted, and the starts take 8 bytes for every block.
+    """
+    sizes = materialize(documents.select(
+        _place(documents["doc_id"]).alias("place"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")), "text-sizes")
+    size = sizes.agg(F.sum("size")).first()[0] or 0
+    ranges = min(MOST_RANGES, 1 + size // BLOCK_BYTES // RANGE_BLOCKS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = 0, -1
+        for batch in batches:
+            ends = held + np.cumsum(batch.column("size").to_numpy())
+            block = (ends - batch.column("size").to_numpy()) // BLOCK_BYTES
+            opens = np.diff(block, prepend=last) > 0
+            if len(block):
+                held, last = ends[-1], block[-1]
+            yield batch.select(["place"]).filter(pa.array(opens))
+
+    found = sizes.repartitionByRange(ranges, "place").sortWithinPartitions("place").mapInArrow(cut, "place long")
+    return np.unique(found.toArrow()["place"].to_numpy()), size
+
+
+def _place(doc_id: Column) -> Column:
+    """Where a document stands in ascending order; null is last."""
+    return F.coalesce(doc_id.cast("long"), F.lit(np.iinfo(np.int64).max))
+
+
+def block_of(doc_id: Column, starts: np.ndarray, before: bool = False) -> Column:
+    """Number of the block that holds a doc_id; with ``before``, of the block that holds what
+    comes right before that doc_id (-1 for the first one)."""
+    side = "left" if before else "right"
+
+    @F.pandas_udf("int")
+    def block(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, places.to_numpy(), side) - 1)
+
+    return block(_place(doc_id))
+
+
 def blocks_by_id(documents: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """The columns with a ``block`` number that rises with doc_id (null last), and the
     corpus's size in bytes. Documents of one doc_id share a block."""
-    size, _ = documents.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
-    blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
-    knots = min(blocks, KNOTS)
-    ids = documents.agg(F.percentile_approx(
-        "doc_id", [i / knots for i in range(knots + 1)])).first()[0] if blocks > 1 else None
-    # Between two knots, which hold equal numbers of rows, ids are taken as evenly spread.
-    parts = [(low, high, i * blocks // knots, (i + 1) * blocks // knots)
-             for i, (low, high) in enumerate(zip(ids or [], (ids or [])[1:])) if low < high]
-    place = _place(F.col("doc_id"), parts) if parts else F.when(F.col("doc_id").isNotNull(), F.lit(0))
-    return documents.select(*columns, F.coalesce(place, F.lit(blocks)).cast("int").alias("block")), size or 0
-
-
-def _place(value: Column, parts: list[tuple[int, int, int, int]]) -> Column:
-    """Block of a doc_id: the part is found by halving, the block within it by proportion."""
-    if len(parts) == 1:
-        low, high, first, end = parts[0]
-        within = F.floor((value - low) * ((end - first) / (high - low)))
-        return F.when(value.isNotNull(), first + F.greatest(
-            F.lit(0), F.least(within, F.lit(max(0, end - first - 1)))))
-    middle = len(parts) // 2
-    return F.when(value < parts[middle][0], _place(value, parts[:middle])).otherwise(
-        _place(value, parts[middle:]))
+    starts, size = block_starts(documents)
+    return documents.select(*columns, block_of(documents["doc_id"], starts).alias("block")), size
 
 
 def sent(kind: int, block: int, shares: int, hashes: np.ndarray,

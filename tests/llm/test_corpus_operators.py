@@ -43,6 +43,26 @@ def order(row):
     return [(x is None, x if x is not None else 0) for x in row]
 
 
+def test_blocks_hold_like_amounts_of_text_however_ids_lie(spark, monkeypatch):
+    monkeypatch.setattr(corpus_lookup, "BLOCK_BYTES", 5_000)
+    rng = random.Random(5)
+    ids = [10**12 * shard + n for shard in range(20) for n in range(150)] + [-7, 3, 3, None]
+    rows = [(i, rng.choice([None, "", "x" * rng.randrange(400), "y" * 300])) for i in ids]
+    rows[700] = (rows[700][0], "z" * 30_000)
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    blocks, size = corpus_lookup.blocks_by_id(table, "doc_id", "text")
+    assert size == sum(len(t or "") for _, t in rows)
+    found = sorted(blocks.collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
+    assert len(found) == len(rows) and [r.block for r in found] == sorted(r.block for r in found)
+    held = Counter()
+    for r in found:
+        held[r.block] += len(r.text or "")
+    assert max(held) <= 2 * size / 5_000
+    assert sorted(held.values())[-2] <= 2 * 5_000
+    assert len({r.block for r in found if r.doc_id == 3}) == 1
+
+
 def test_repeated_passages(documents, blocks):
     late, starts = 1 << 62, {}
     for doc_id, text in ROWS:
