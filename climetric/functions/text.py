@@ -70,6 +70,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def unescaped_path(path: Column) -> Column:
+    """A file's path as a listing shows it, from the escaped form that scans give."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _name_key(name: str | None) -> str | None:
     if name is None:
         return None

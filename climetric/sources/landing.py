@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from climetric.functions.text import (
     csv_fields, empty_to_null, field_at, file_name, missing_to_null, parse_measure,
-    strip_carriage_return,
+    strip_carriage_return, unescaped_path,
 )
 from climetric.operators.cleaning import attach_group_stat
 from climetric.session import materialize
@@ -34,6 +34,8 @@ log = logging.getLogger("climetric.landing")
 FILE_PATH = "file_path"
 LINE_NO = "line_no"
 LINE = "line"
+#: Most file splits whose first line numbers are broadcast: at 128 MB each, 190 TB of text.
+SPLIT_BROADCAST_LIMIT = 1_500_000
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -70,7 +72,7 @@ def read_landing_folder(spark: SparkSession, folder: str,
             .option("recursiveFileLookup", str(recursive).lower())
             .option("pathGlobFilter", "*.csv")
             .text(folder)
-            .select(F.col("_metadata.file_path").alias(FILE_PATH),
+            .select(unescaped_path(F.col("_metadata.file_path")).alias(FILE_PATH),
                     F.col("_metadata.file_block_start").alias("__block"),
                     F.monotonically_increasing_id().alias("__id"),
                     F.col("value").alias(LINE)))
@@ -80,7 +82,7 @@ def read_landing_folder(spark: SparkSession, folder: str,
                                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select(FILE_PATH, "__block", "__first_id",
                             F.coalesce(earlier, F.lit(0)).alias("__before"))
-    lines = (attach_group_stat(text, offsets, [FILE_PATH, "__block"], how="inner")
+    lines = (attach_group_stat(text, offsets, [FILE_PATH, "__block"], SPLIT_BROADCAST_LIMIT, how="inner")
              .select(FILE_PATH,
                      (F.col("__before") + F.col("__id") - F.col("__first_id") + 1).alias(LINE_NO),
                      LINE))

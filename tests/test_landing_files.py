@@ -77,6 +77,24 @@ def test_listing_and_row_counts(spark, folder):
     assert counts["edge.csv"] == (11, False)
 
 
+def test_files_keep_their_names_in_listing_and_lines(spark, workdir):
+    names = ["two words.csv", "plus+and%20percent.csv", "é#1.csv", "empty one.csv", "sub/inner file.csv"]
+    path = os.path.join(workdir, "odd names")
+    os.makedirs(os.path.join(path, "sub"))
+    for name in names:
+        _write(path, name, [] if name.startswith("empty") else [HEADER, "2024-01-01,A,1,1,1,1,1"])
+    for recursive, expected in ((False, names[:4]), (True, names)):
+        files, lines = landing.read_landing_folder(spark, path, recursive)
+        found = {r.file_path.split("odd names/")[1]: r for r in files.collect()}
+        assert set(found) == set(expected)
+        assert {n: r.size_bytes for n, r in found.items()} == {
+            n: os.path.getsize(os.path.join(path, n)) for n in expected}
+        assert all(abs(r.modified_at.timestamp() - os.path.getmtime(os.path.join(path, n))) < 1
+                   for n, r in found.items())
+        counts = landing.file_row_counts(files, lines).collect()
+        assert sorted(r.rows for r in counts) == [0] + [1] * (len(expected) - 1)
+
+
 def test_fixed_read_binds_by_position_and_honours_quotes(spark, folder):
     _, lines = landing.read_landing_folder(spark, folder)
     rows = {(os.path.basename(r.file_path), r.line_no): r
