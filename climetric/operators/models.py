@@ -9,7 +9,7 @@ parameters reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from climetric.functions.synthetic import keyed_uniform
 from climetric.operators.cleaning import attach_group_stat
 from climetric.schema import (
-    CITY, DATE, HUMIDITY, MEASURES, MONTH, PLAUSIBLE_RANGES, READINGS_COLUMNS, TEMPERATURE, YEAR,
+    CITY, DATE, HUMIDITY, MEASURES, MONTH, PLAUSIBLE_RANGES, PRESSURE, RAINFALL, READINGS_COLUMNS,
+    TEMPERATURE, WIND_SPEED, YEAR,
 )
 from climetric.session import materialize
 
@@ -87,64 +88,121 @@ def _known_humidity(kept: DataFrame) -> DataFrame:
     return kept.where(_usable(HUMIDITY) & F.col(HUMIDITY).between(low, high))
 
 
-def _median(column: str) -> Column:
-    """A median within 0.01 % of the ranks, from sketches that tasks merge."""
-    return F.percentile_approx(column, 0.5, 10_000)
+#: Widths of the classes in which the other measures enter the humidity model.
+CLASS_WIDTHS = {TEMPERATURE: 5.0, RAINFALL: 10.0, WIND_SPEED: 10.0, PRESSURE: 10.0}
+#: The class of missing and impossible values, beyond those of all possible ones.
+UNKNOWN = -1000
 
 
-def _shrunk_effects(train: DataFrame, key: str, name: str, level: float,
-                    variance: float) -> DataFrame:
-    """Each group's median departure from ``level``, shrunk by its sampling noise
-    against the spread between groups (empirical-Bayes partial pooling)."""
-    groups = materialize(
-        train.groupBy(key).agg(_median(HUMIDITY).alias("__gm"),
-                               F.count(F.lit(1)).alias("__n"))
-        .withColumn("__d", F.col("__gm") - F.lit(level))
-        .withColumn("__noise", F.lit(variance) / F.col("__n")), "humidity-groups")
-    spread = groups.agg(F.var_pop("__d").alias("d"), F.avg("__noise").alias("noise")).first()
-    tau = max(0.0, (spread["d"] or 0.0) - (spread["noise"] or 0.0))
-    weight = F.lit(tau) / (F.lit(tau) + F.col("__noise"))
-    return groups.select(key, F.when(F.lit(tau) > 0, weight * F.col("__d"))
-                         .otherwise(F.lit(0.0)).alias(name))
+def _classes_of_measures(rows: DataFrame) -> dict[str, Column]:
+    """The calendar month and the class of each other measure that the rows have. Missing and
+    impossible values are one class; zero, as on dry days, is another."""
+    classes = {MONTH: F.col(MONTH)}
+    for measure, width in CLASS_WIDTHS.items():
+        if measure in rows.columns:
+            possible = _usable(measure) & F.col(measure).between(*PLAUSIBLE_RANGES[measure])
+            classes[measure] = F.when(possible, F.ceil(F.col(measure) / width).cast("int")).otherwise(F.lit(UNKNOWN))
+    return classes
+
+
+def _pooled_effect(sums: dict[str, float], variance: float) -> Callable:
+    """The effect of a group as a function of its number of rows and their total.
+
+    It is the departure of the group's mean from that of all rows, shrunk by its sampling
+    noise against the spread between groups (analysis of variance). Where groups differ no
+    more than chance makes them, every effect is 0. ``sums`` are over all groups: groups,
+    rows, squares (of rows), total and between (total squared by rows).
+    """
+    if sums["groups"] < 2:
+        return lambda n, total: total * 0.0
+    centre = sums["total"] / sums["rows"]
+    between = sums["between"] - sums["total"] * centre
+    spread = max(0.0, (between - (sums["groups"] - 1) * variance)
+                 / (sums["rows"] - sums["squares"] / sums["rows"]))
+    if spread == 0.0:
+        return lambda n, total: total * 0.0
+    return lambda n, total: (total / n - centre) * (spread / (variance / n + spread))
+
+
+def _effect(classes: Column, effects: dict[int, float]) -> Column:
+    """The effect of a row's class; 0 for a class not seen in training."""
+    if not any(effects.values()):
+        return F.lit(0.0)
+    known = F.create_map(*[F.lit(x) for pair in effects.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, classes), F.lit(0.0))
 
 
 def fit_humidity_model(train: DataFrame) -> dict:
-    """Partially pooled humidity level per (City, Month).
+    """Humidity as a level plus effects of the city, the month and the other measures.
 
-    Levels are medians, since the error measure is absolute. The overall
-    median is adjusted by a city effect and a calendar-month effect, each shrunk
-    towards zero when the between-group spread is no larger than the sampling
-    noise, so small or noisy groups borrow strength from the whole.
+    Each effect is fitted to what the ones before it leave unexplained, so measures that
+    go together are not counted twice. Effects that chance could explain shrink towards
+    zero. The level is a median, since the error measure is absolute.
     """
-    overall = train.agg(_median(HUMIDITY).alias("level"),
-                        F.var_samp(HUMIDITY).alias("variance")).first()
-    level = float(overall["level"]) if overall["level"] is not None else 50.0
-    variance = float(overall["variance"] or 0.0)
-    return {
-        "level": level,
-        "city": _shrunk_effects(train, CITY, "__city_effect", level, variance),
-        "month": _shrunk_effects(train, MONTH, "__month_effect", level, variance),
-    }
+    whole = train.agg(F.avg(HUMIDITY).alias("mean"), F.var_samp(HUMIDITY).alias("variance")).first()
+    if whole["mean"] is None:
+        return {"level": 50.0, "city": train.select(CITY, F.lit(0.0).alias("__city_effect")).limit(0),
+                "classes": {}}
+    mean, variance = whole["mean"], whole["variance"] or 0.0
+    rest = F.col(HUMIDITY) - F.lit(mean)
+    cities = materialize(train.groupBy(CITY).agg(F.count(F.lit(1)).alias("__n"), F.sum(rest).alias("__total")),
+                         "humidity-cities")
+    n, total = F.col("__n"), F.col("__total")
+    sums = cities.agg(F.count(F.lit(1)).alias("groups"), F.sum(n).alias("rows"),
+                      F.sum(n.cast("double") * n).alias("squares"), F.sum(total).alias("total"),
+                      F.sum(total * total / n).alias("between")).first().asDict()
+    city_effect = _pooled_effect(sums, variance)(n, total).alias("__city_effect")
+    model = {"level": 0.0, "classes": {}, "city": cities.select(CITY, city_effect)}
+    # Rows of one month and like measures are one cell, so later effects need no further scan.
+    classes = _classes_of_measures(train)
+    cells = materialize(
+        attach_group_stat(train, model["city"], [CITY])
+        .groupBy(*[c.alias(f"__{name}") for name, c in classes.items()])
+        .agg(F.count(F.lit(1)).alias("__n"), F.sum(rest - F.col("__city_effect")).alias("__total")),
+        "humidity-cells")
+    for name in classes:
+        key = F.col(f"__{name}")
+        # At most some hundred classes, whatever the number of rows.
+        groups = cells.groupBy(key).agg(F.sum(n), F.sum(total)).collect()
+        effect = _pooled_effect({
+            "groups": len(groups), "rows": sum(n for _, n, _ in groups), "squares": sum(n * n for _, n, _ in groups),
+            "total": sum(t for *_, t in groups), "between": sum(t * t / n for _, n, t in groups)}, variance)
+        effects = {value: effect(n, total) for value, n, total in groups}
+        model["classes"][name] = effects
+        cells = cells.withColumn("__total", total - n * _effect(key, effects))
+    explained = _explained(train, model)
+    model["level"] = explained.agg(
+        F.percentile_approx(F.col(HUMIDITY) - F.col("__explained"), 0.5, 10_000).alias("level")).first()["level"]
+    return model
+
+
+def _explained(rows: DataFrame, model: dict) -> DataFrame:
+    """Rows with ``__explained``, the sum of their effects."""
+    total = F.coalesce("__city_effect", F.lit(0.0))
+    for name, classes in _classes_of_measures(rows).items():
+        total = total + _effect(classes, model["classes"].get(name, {}))
+    return attach_group_stat(rows, model["city"], [CITY]).withColumn("__explained", total).drop("__city_effect")
 
 
 def predict_humidity(rows: DataFrame, model: dict) -> DataFrame:
-    """Rows with ``PredictedHumidity`` = overall level + city effect + month effect,
-    clipped to [0, 100]. The effect tables have one row per city or month."""
+    """Rows with ``PredictedHumidity``: the model's level and the effects of the row's city,
+    month and other measures, within the possible range."""
     low, high = PLAUSIBLE_RANGES[HUMIDITY]
-    joined = (attach_group_stat(rows, model["city"], [CITY])
-              .join(F.broadcast(model["month"]), MONTH, "left"))
-    level = (F.lit(model["level"]) + F.coalesce("__city_effect", F.lit(0.0))
-             + F.coalesce("__month_effect", F.lit(0.0)))
-    return joined.withColumn("PredictedHumidity",
-                             F.least(F.lit(high), F.greatest(F.lit(low), level)))
+    level = F.lit(model["level"]) + F.col("__explained")
+    return (_explained(rows, model)
+            .withColumn("PredictedHumidity", F.least(F.lit(high), F.greatest(F.lit(low), level)))
+            .drop("__explained"))
 
 
 def split_training_rows(kept: DataFrame, seed: int = 42, train_share: float = 0.8
                         ) -> tuple[DataFrame, DataFrame]:
-    """A seeded split of the rows with known humidity into training and held-out rows."""
+    """A seeded split of the rows with known humidity into training and held-out rows.
+
+    The rows are stored once, since fitting scans them several times.
+    """
     known = _known_humidity(kept)
     u = keyed_uniform(seed, [F.col(c) for c in known.columns], "humidity-split")
-    flagged = known.withColumn("__train", u < F.lit(train_share))
+    flagged = materialize(known.withColumn("__train", u < F.lit(train_share)), "known-humidity")
     return (flagged.where("__train").drop("__train"),
             flagged.where(~F.col("__train")).drop("__train"))
 
@@ -153,8 +211,7 @@ def humidity_model_imputation(kept: DataFrame, seed: int = 42) -> DataFrame:
     """Predicted humidity for every kept row whose humidity is null."""
     train, _ = split_training_rows(kept, seed)
     model = fit_humidity_model(train)
-    missing = kept.where(F.col(HUMIDITY).isNull()).select(CITY, DATE, MONTH)
-    return predict_humidity(missing, model).select(CITY, DATE, "PredictedHumidity")
+    return predict_humidity(kept.where(F.col(HUMIDITY).isNull()), model).select(CITY, DATE, "PredictedHumidity")
 
 
 def humidity_model_errors(kept: DataFrame, seed: int = 42) -> DataFrame:
@@ -162,7 +219,7 @@ def humidity_model_errors(kept: DataFrame, seed: int = 42) -> DataFrame:
     train, test = split_training_rows(kept, seed)
     model = fit_humidity_model(train)
     city_mean = train.groupBy(CITY).agg(F.avg(HUMIDITY).alias("__mean"))
-    scored = predict_humidity(test.select(CITY, MONTH, HUMIDITY), model).join(
+    scored = predict_humidity(test, model).join(
         city_mean, CITY, "left")
     return scored.agg(
         F.avg(F.abs(F.col("PredictedHumidity") - F.col(HUMIDITY))).alias("model_mae"),

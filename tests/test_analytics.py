@@ -147,6 +147,26 @@ def test_forecast_beats_the_calendar_month_mean(spark, data_root, scale):
     assert errors.forecast_mae <= errors.baseline_mae
 
 
+def test_humidity_model_learns_from_other_measures(spark):
+    # Made up: humidity follows rain, the month and the city; temperature goes with the month only.
+    draw = random.Random(5)
+    rows = []
+    for i in range(6000):
+        month, city, rain = 1 + i % 12, f"c{i % 7}", draw.choice([None, 0.0, 4.0, 35.0])
+        humidity = 50 + 10 * (month > 6) + 2 * (i % 7) + (rain or 0) / 2 + draw.gauss(0, 2)
+        rows.append((city, dt.date(2020, month, 1 + i % 28), 20.0 + month, rain, humidity, month))
+    kept = spark.createDataFrame(
+        rows, "City string, Date date, Temperature double, Rainfall double, Humidity double, Month int")
+    errors = models.humidity_model_errors(kept).first()
+    assert errors.model_mae < 2.5 < 6 < errors.baseline_mae
+
+
+def test_humidity_model_without_known_rows(spark):
+    kept = spark.createDataFrame([("a", dt.date(2020, 1, 1), None, 1)],
+                                 "City string, Date date, Humidity double, Month int")
+    assert [r.PredictedHumidity for r in models.humidity_model_imputation(kept).collect()] == [50.0]
+
+
 def test_humidity_model_beats_the_city_mean(spark, data_root):
     kept = cleaning.kept_observations(tables.readings(spark, f"{data_root}/sf0.1"))
     errors = models.humidity_model_errors(kept, seed=42).first()
