@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from climetric.functions.geo import EARTH_RADIUS_KM, haversine_km
 from climetric.functions.synthetic import seasonal_baseline
-from climetric.operators.cleaning import attach_group_stat, kept_observations
+from climetric.operators.cleaning import (
+    BROADCAST_BYTE_LIMIT, attach_group_stat, kept_observations, semi_join_keys,
+)
 from climetric.schema import CITY, DATE, TEMPERATURE
 from climetric.operators.graph import connected_components
-from climetric.session import materialize
+from climetric.session import materialize, materialize_measured
 
 
 def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -83,16 +85,26 @@ def neighbor_temperature_check(raw: DataFrame, places: DataFrame, radius_km: flo
                                limit: float = 8.0) -> DataFrame:
     """Registered city-days whose temperature is more than ``limit`` from the mean of
     the same-day values of cities within ``radius_km``."""
-    registry = places.select(CITY).distinct()
-    days = (city_day_temperature(raw).where(F.col(TEMPERATURE).isNotNull())
-            .join(registry, CITY, "left_semi"))
-    edges = directed_edges(nearby_city_pairs(places, radius_km))
-    neighbor_values = days.select(F.col(CITY).alias("Neighbor"), DATE,
-                                  F.col(TEMPERATURE).alias("__nt"))
-    spread = (edges.join(neighbor_values, "Neighbor")
-              .groupBy(CITY, DATE).agg(F.avg("__nt").alias("NeighborMean"),
-                                       F.count(F.lit(1)).cast("int").alias("neighbors")))
-    return (days.join(spread, [CITY, DATE])
+    spark = raw.sparkSession
+    # Every city is also linked to itself, so that one aggregate gives its own value as well.
+    pairs = directed_edges(nearby_city_pairs(places, radius_km))
+    own = places.select(CITY, F.col(CITY).alias("Neighbor")).join(pairs.select(CITY), CITY, "left_semi")
+    edges, _, size = materialize_measured(pairs.unionByName(own), "neighbours")
+    if size <= BROADCAST_BYTE_LIMIT:
+        edges = F.broadcast(edges)
+    # All rows of a day lie in one partition. So the values of neighbours meet there, and the
+    # many rows of cities with their neighbours' values are never moved.
+    linked = places.select(CITY).join(pairs.select(CITY), CITY, "left_semi").distinct()
+    rows = kept_observations(raw.select(CITY, DATE, TEMPERATURE)).where(
+        F.col(TEMPERATURE).isNotNull() & ~F.isnan(TEMPERATURE)).select(CITY, DATE, TEMPERATURE)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    days = (semi_join_keys(rows, linked, [CITY]).repartition(parts, DATE)
+            .groupBy(F.col(CITY).alias("Neighbor"), DATE).agg(F.avg(TEMPERATURE).alias("__nt")))
+    itself = F.col(CITY) == F.col("Neighbor")
+    return (days.join(edges, "Neighbor").groupBy(CITY, DATE)
+            .agg(F.max(F.when(itself, F.col("__nt"))).alias(TEMPERATURE),
+                 F.avg(F.when(~itself, F.col("__nt"))).alias("NeighborMean"),
+                 F.count_if(~itself).cast("int").alias("neighbors"))
             .where(F.abs(F.col(TEMPERATURE) - F.col("NeighborMean")) > F.lit(limit))
             .select(CITY, DATE, TEMPERATURE, "NeighborMean", "neighbors"))
 

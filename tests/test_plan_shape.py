@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from climetric.operators import cleaning, summary
+from climetric.operators import cleaning, geo, summary
 from climetric.plans import summaries
 from climetric.sources import files, tables
 
@@ -55,3 +55,10 @@ def test_a_snapshot_of_one_file_is_in_order(spark, workdir):
     stored = [p for p in os.listdir(path) if p.endswith(".parquet")]
     assert len(stored) == 1
     assert pq.read_table(os.path.join(path, stored[0])).column("k").to_pylist() == list(range(5000))
+
+
+def test_neighbours_meet_without_moving_their_values(spark, sf001):
+    check = geo.neighbor_temperature_check(tables.readings(spark, sf001), tables.places(spark, sf001))
+    plan = _plan(check)
+    assert plan.count("Exchange hashpartitioning(") == 1
+    assert "Exchange hashpartitioning(Date" in plan
