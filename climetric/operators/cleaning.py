@@ -97,6 +97,17 @@ def semi_join_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
     return df.join(key_set, list(keys), "left_semi")
 
 
+def spread_by_content(df: DataFrame) -> DataFrame:
+    """The same rows in partitions of even size, equal rows together.
+
+    An aggregate over whole rows keeps each different row in memory. After this it holds one
+    such partition at a time, not all that a large file part unpacks to. Adaptive execution
+    splits the partition of a row that repeats very often.
+    """
+    hashed = df.withColumn("__content", F.xxhash64(*df.columns))
+    return hashed.hint("rebalance", "__content").drop("__content")
+
+
 def fill_from_fallback(df: DataFrame, column: str, fallback: str) -> DataFrame:
     """Replace nulls (not NaN) of ``column`` with ``fallback``, then drop ``fallback``."""
     return df.withColumn(column, F.coalesce(F.col(column), F.col(fallback))).drop(fallback)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climetric.functions.text import name_key
-from climetric.operators.cleaning import attach_group_stat, kept_observations
+from climetric.operators.cleaning import attach_group_stat, kept_observations, spread_by_content
 from climetric.schema import (
     CITY, DATE, HUMIDITY, LOADED_AT, MEASURES, PLAUSIBLE_RANGES, RAINFALL,
     READINGS_COLUMNS, SOURCE_FILE, TEMPERATURE,
@@ -27,7 +27,7 @@ def canonical_nan(df: DataFrame) -> DataFrame:
 
 def dedup_readings(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row over all nine columns, with its number of copies."""
-    return (canonical_nan(raw.select(*READINGS_COLUMNS))
+    return (spread_by_content(canonical_nan(raw.select(*READINGS_COLUMNS)))
             .groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
