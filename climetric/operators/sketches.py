@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climetric.functions.synthetic import keyed_uniform
+from climetric.operators.cleaning import spread_by_content
 from climetric.schema import CITY, DATE, MONTH, TEMPERATURE, YEAR
 from climetric.session import materialize
 
@@ -58,7 +59,7 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     spread over the cluster. Every group, whatever its size, is sampled at the same rate.
     """
     values = [F.col(c) for c in df.columns]
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = spread_by_content(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     numbered = copies.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
     u = keyed_uniform(seed, [*values, F.col("__copy")], "sample")
     return numbered.where(u < F.lit(float(fraction))).select(*df.columns)

@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from climetric.operators import cleaning, geo, quality, summary
+from climetric.operators import cleaning, geo, quality, sketches, summary
 from climetric.plans import summaries
 from climetric.sources import files, tables
 
@@ -66,6 +66,6 @@ def test_neighbours_meet_without_moving_their_values(spark, sf001):
 
 def test_whole_rows_are_dealt_out_before_they_are_grouped(spark, sf001):
     raw = tables.readings(spark, sf001)
-    for grouped in (quality.dedup_readings(raw),):
+    for grouped in (quality.dedup_readings(raw), sketches.stratified_sample(raw)):
         below_first_aggregate = _plan(grouped).rsplit("HashAggregate", 1)[1]
         assert "REBALANCE" in below_first_aggregate
