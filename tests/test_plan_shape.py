@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from climetric.operators import cleaning, geo, quality, sketches, summary
+from climetric.operators import cleaning, gap_filling, geo, quality, sketches, summary
 from climetric.plans import summaries
 from climetric.sources import files, tables
 
@@ -69,3 +69,9 @@ def test_whole_rows_are_dealt_out_before_they_are_grouped(spark, sf001):
     for grouped in (quality.dedup_readings(raw), sketches.stratified_sample(raw)):
         below_first_aggregate = _plan(grouped).rsplit("HashAggregate", 1)[1]
         assert "REBALANCE" in below_first_aggregate
+
+
+def test_backtest_sums_days_in_one_place_and_sorts_twice(spark, sf001):
+    plan = _plan(gap_filling.gap_fill_backtest(cleaning.kept_observations(tables.readings(spark, sf001))))
+    assert plan.count(" Sort [") == 2
+    assert plan.count("Exchange hashpartitioning(City") == 2
