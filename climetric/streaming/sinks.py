@@ -17,6 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 BATCH = "batch"
 UPTO = "upto"
+# Starts the stored names of columns that are totalled over batches.
+ADDED = "added_"
 
 
 class KeyedTable:
@@ -42,7 +44,7 @@ class KeyedTable:
         spark = df.sparkSession
         df.write.mode("overwrite").parquet(self._log(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.read(spark, before=batch_id + 1).write.mode("overwrite").parquet(
+            self._rows(spark, before=batch_id + 1).write.mode("overwrite").parquet(
                 f"{self.path}/base/{UPTO}={batch_id:020d}")
 
     def exists(self, spark: SparkSession) -> bool:
@@ -70,8 +72,14 @@ class KeyedTable:
         return best
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows: the latest version of every key (only batches before
-        ``before`` when given, so a replayed batch never sees itself)."""
+        """The current rows: the latest version of every key, or the totals of its counts
+        (only batches before ``before`` when given, so a replayed batch never sees itself)."""
+        rows = self._rows(spark, before)
+        return rows.select(*self.keys, *[F.col(c).alias(c.removeprefix(ADDED))
+                                         for c in rows.columns if c not in self.keys])
+
+    def _rows(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """The current rows under their stored names."""
         log = spark.read.parquet(f"{self.path}/log")
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         if before is not None:
@@ -82,29 +90,21 @@ class KeyedTable:
                     .withColumn(BATCH, F.lit(upto)))
             log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(
                 base.select(*log.columns))
+        if values and all(c.startswith(ADDED) for c in values):
+            return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("__row"))
         return latest.select(*self.keys, *[F.col("__row." + c).alias(c) for c in values])
 
     def add_counts(self, counts: DataFrame, batch_id: int) -> None:
-        """Add a batch's counts to the stored counts of the same keys.
+        """Add a batch's counts to those of the same keys.
 
-        Stored rows are read from earlier batches only, so replaying the batch
-        after a failure writes the same result again.
+        Only the batch's own counts are written; readers total them. So a batch costs what
+        it brings, not what the table holds, and replaying it after a failure overwrites
+        its counts with the same ones.
         """
-        spark = counts.sparkSession
-        values = [c for c in counts.columns if c not in self.keys]
-        merged = counts
-        if self.exists(spark):
-            earlier = self.read(spark, before=batch_id)
-            renamed = earlier.select(*[F.col(k).alias("__k_" + k) for k in self.keys],
-                                     *[F.col(v).alias("__old_" + v) for v in values])
-            cond = [counts[k].eqNullSafe(renamed["__k_" + k]) for k in self.keys]
-            merged = counts.join(renamed, cond, "left").select(
-                *self.keys,
-                *[(F.col(v) + F.coalesce(F.col("__old_" + v), F.lit(0))).alias(v)
-                  for v in values])
-        self.write_batch(merged, batch_id)
+        self.write_batch(counts.select(*self.keys, *[
+            F.col(c).alias(ADDED + c) for c in counts.columns if c not in self.keys]), batch_id)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str,

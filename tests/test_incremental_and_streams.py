@@ -157,3 +157,13 @@ def test_keyed_table_reads_through_compaction(spark, workdir):
         counts.add_counts(spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint"), batch_id)
     counts.add_counts(spark.createDataFrame([("a", 1), (None, 2)], "k string, n bigint"), 4)
     assert sorted((r.k or "", r.n) for r in counts.read(spark).collect()) == [("", 10), ("a", 5)]
+
+
+def test_a_batch_of_counts_stores_only_what_it_brings(spark, workdir):
+    from climetric.streaming.sinks import KeyedTable
+    table = KeyedTable(os.path.join(workdir, "counts"), ["k"])
+    for batch_id in range(3):
+        table.add_counts(spark.createDataFrame([("a", 2)], "k string, n bigint"), batch_id)
+    stored = spark.read.parquet(os.path.join(workdir, "counts", "log"))
+    assert [r.added_n for r in stored.collect()] == [2, 2, 2]
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 6)]
