@@ -11,7 +11,7 @@ one row per city and month or per open window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climetric.functions.dates import parse_observation_date
@@ -109,7 +109,7 @@ def stream_arrival_counts(readings: DataFrame, target: str, checkpoint: str,
                   .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")))
         table.add_counts(counts, batch_id)
 
-    run_available(readings.writeStream.foreachBatch(for_each_batch(handle)), checkpoint)
+    run_available(readings.writeStream.foreachBatch(handle), checkpoint)
     return table.read(spark)
 
 
@@ -194,10 +194,11 @@ def _month_partials(readings: DataFrame) -> DataFrame:
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     """The monthly summary from per-month sums and counts: a month's filled mean is
     its sum plus its nulls times the city mean, over its rows."""
-    city = partials.groupBy(CITY).agg(
-        *[F.when(F.sum(p + "_n") > 0, F.sum(p + "_sum") / F.sum(p + "_n")).alias(p + "_mean")
-          for p in ("t", "r", "h")])
-    joined = partials.join(city, CITY)
+    city = Window.partitionBy(CITY)
+    joined = partials.withColumns({
+        p + "_mean": F.when(F.sum(p + "_n").over(city) > 0,
+                            F.sum(p + "_sum").over(city) / F.sum(p + "_n").over(city))
+        for p in ("t", "r", "h")})
 
     def filled_sum(p: str):
         nulls = F.col("rows") - F.col(p + "_n")
@@ -215,21 +216,20 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
 def stream_monthly_summary(readings: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep the monthly per-city summary current as readings arrive.
 
-    The stream keeps sums and counts per (City, Year, Month) in its state. Each
-    batch upserts the changed partials and recomputes every month of the cities
-    it touched (a late row moves its city's means, hence all its months), which
-    are upserted into the summary table by (Year, Month, City).
+    Each batch stores its own sums and counts per (City, Year, Month), and readers total
+    them. It then recomputes every month of the cities it touched (a late row moves its
+    city's means, hence all its months), which are upserted into the summary table by
+    (Year, Month, City).
     """
     spark = readings.sparkSession
     partials = KeyedTable(f"{target}/partials", [CITY, YEAR, MONTH])
     monthly = KeyedTable(f"{target}/summary", list(SUMMARY_KEYS))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials.write_batch(batch, batch_id)
-        current = semi_join_keys(partials.read(spark), batch, [CITY])
+    def handle(added: DataFrame, batch_id: int) -> None:
+        partials.add_counts(added, batch_id)
+        current = semi_join_keys(partials.read(spark, before=batch_id + 1), added, [CITY])
         monthly.write_batch(summary_from_partials(current), batch_id)
 
-    run_available(_month_partials(readings).writeStream.outputMode("update")
-                  .foreachBatch(for_each_batch(handle)), checkpoint)
+    run_available(readings.writeStream.foreachBatch(for_each_batch(handle, _month_partials)), checkpoint)
     return monthly.read(spark).select(*SUMMARY_KEYS, "AvgTemperature", "TotalRainfall",
                                       "AvgHumidity")

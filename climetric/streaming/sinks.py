@@ -117,12 +117,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str,
         raise query.exception()
 
 
-def for_each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler that persists the batch once before handing it on."""
+def for_each_batch(handler: Callable[[DataFrame, int], None],
+                   reduce: Callable[[DataFrame], DataFrame] | None = None,
+                   ) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler that persists the batch once before handing it on.
+
+    With ``reduce`` the handler gets what that makes of the batch; the batch is then read
+    once, and only the reduced rows are kept.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        kept = (batch if reduce is None else reduce(batch)).persist()
         try:
-            handler(batch, batch_id)
+            handler(kept, batch_id)
         finally:
-            batch.unpersist()
+            kept.unpersist()
     return run
