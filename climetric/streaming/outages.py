@@ -47,32 +47,37 @@ def stream_feed_outages(readings: DataFrame, places: DataFrame, target: str, che
             return table.read(spark, before=batch_id)
         return spark.createDataFrame([], schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def stretches(batch: DataFrame) -> DataFrame:
+        """First and last sign of life per city and stretch of ``hours``, between which there
+        can be no silence. All other readings only move the clock; they share one row."""
         day = parse_observation_date(F.col(DATE))
-        recent = F.datediff(utc_day(F.col(LOADED_AT)), day) <= lag_days
-        # Signs of life within one stretch of ``hours`` cannot have a silence between them.
-        stretches = (batch.where(recent).join(registry, CITY, "left_semi")
-                     .groupBy(CITY, F.floor(_micros(LOADED_AT) / F.lit(limit)).alias("stretch"))
-                     .agg(F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last")))
+        alive = F.col("registered") & (F.datediff(utc_day(F.col(LOADED_AT)), day) <= lag_days)
+        return (batch.join(registry.withColumn("registered", F.lit(True)), CITY, "left")
+                .groupBy(F.when(alive, F.col(CITY)).alias(CITY),
+                         F.when(alive, F.floor(_micros(LOADED_AT) / F.lit(limit))).alias("stretch"))
+                .agg(F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last")))
+
+    def handle(heard: DataFrame, batch_id: int) -> None:
         before = earlier(seen, batch_id, f"{CITY} string, {_LAST} timestamp")
-        signs = stretches.select(CITY, "first", "last").unionByName(
-            before.select(CITY, F.col(_LAST).alias("first"), F.col(_LAST).alias("last")))
+        signs = heard.where(F.col(CITY).isNotNull()).select(CITY, "first", "last", F.lit(True).alias("new")).unionByName(
+            before.select(CITY, F.col(_LAST).alias("first"), F.col(_LAST).alias("last"), F.lit(False).alias("new")))
         so_far = Window.partitionBy(CITY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
         closed = (signs.select(CITY, F.max("last").over(so_far).alias(_LAST), F.col("first").alias(_RESUMED))
                   .where(_micros(_RESUMED) - _micros(_LAST) > limit))
-        last = signs.groupBy(CITY).agg(F.max("last").alias(_LAST))
-        now = (batch.select(F.col(LOADED_AT).alias("now"))
+        last = signs.groupBy(CITY).agg(F.max("last").alias(_LAST), F.max("new").alias("new"))
+        now = (heard.select(F.col("last").alias("now"))
                .unionByName(earlier(clock, batch_id, "name string, now timestamp").select("now"))
                .agg(F.max("now").alias("now")))
         known = earlier(alerts, batch_id, f"{CITY} string, {_LAST} timestamp, {_RESUMED} timestamp")
+        # Past alerts grow with the feed, so they are not gathered in one place to be broadcast.
         opened = (last.crossJoin(F.broadcast(now)).where(_micros("now") - _micros(_LAST) > limit)
-                  .join(known.select(CITY, _LAST), [CITY, _LAST], "left_anti")
+                  .join(known.select(CITY, _LAST).hint("merge"), [CITY, _LAST], "left_anti")
                   .select(CITY, _LAST, F.lit(None).cast("timestamp").alias(_RESUMED)))
         alerts.write_batch(closed.unionByName(opened), batch_id)
-        seen.write_batch(last.join(stretches.select(CITY).distinct(), CITY, "left_semi"), batch_id)
+        seen.write_batch(last.where("new").drop("new"), batch_id)
         clock.write_batch(now.where("now is not null").select(F.lit("latest load").alias("name"), "now"), batch_id)
 
-    run_available(readings.writeStream.foreachBatch(for_each_batch(handle)), checkpoint)
+    run_available(readings.writeStream.foreachBatch(for_each_batch(handle, stretches)), checkpoint)
     return feed_outages(alerts.read(spark), clock.read(spark))
 
 
