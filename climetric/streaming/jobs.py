@@ -156,8 +156,8 @@ def stream_quality_alerts(readings: DataFrame, target: str, checkpoint: str,
     """Per source file and required column, alert when the share of nulls is above
     the threshold.
 
-    Running counts per file are upserted every batch; a file-column pair that
-    crosses the threshold for the first time is appended to an alert log. The
+    Each batch stores its own counts per file, and readers total them; a file-column pair
+    that crosses the threshold for the first time is appended to an alert log. The
     result is the pairs above the threshold over all rows seen.
     """
     spark = readings.sparkSession
@@ -165,15 +165,16 @@ def stream_quality_alerts(readings: DataFrame, target: str, checkpoint: str,
     alerts = KeyedTable(f"{target}/alerts", [SOURCE_FILE, "column_name"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stats.write_batch(batch, batch_id)
-        over = _per_column(batch).where(F.col("missing_pct") > F.lit(threshold_pct))
+        stats.add_counts(_file_counts(batch), batch_id)
+        over = (_per_column(stats.read(spark, before=batch_id + 1))
+                .where(F.col("missing_pct") > F.lit(threshold_pct)))
         if alerts.exists(spark):
-            over = over.join(alerts.read(spark, before=batch_id).select(SOURCE_FILE, "column_name"),
-                             [SOURCE_FILE, "column_name"], "left_anti")
+            known = alerts.read(spark, before=batch_id).select(SOURCE_FILE, "column_name")
+            # The log grows with the feed, so it is not gathered in one place to be broadcast.
+            over = over.join(known.hint("merge"), [SOURCE_FILE, "column_name"], "left_anti")
         alerts.write_batch(over.withColumn("alerted_batch", F.lit(batch_id)), batch_id)
 
-    run_available(_file_counts(readings).writeStream.outputMode("update")
-                  .foreachBatch(for_each_batch(handle)), checkpoint)
+    run_available(readings.writeStream.foreachBatch(handle), checkpoint)
     return (_per_column(stats.read(spark))
             .where(F.col("missing_pct") > F.lit(threshold_pct)))
 

@@ -28,6 +28,12 @@ def test_summary_keeps_no_state_in_memory(arrivals, workdir):
     assert not os.path.exists(f"{workdir}/progress/state")
 
 
+def test_alerts_keep_no_state_in_memory(arrivals, workdir):
+    found = jobs.stream_quality_alerts(arrivals, f"{workdir}/out", f"{workdir}/progress")
+    assert [(r.column_name, r.rows) for r in found.collect()] == [("Rainfall", 4)]
+    assert not os.path.exists(f"{workdir}/progress/state")
+
+
 def test_a_reduced_batch_is_read_once(spark):
     read = spark.sparkContext.accumulator(0)
 
