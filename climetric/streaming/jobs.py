@@ -80,13 +80,27 @@ def stream_landing_ingest(listing: DataFrame, lines: DataFrame, target: str,
 def stream_dedup_readings(readings: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Pass each distinct nine-column row on once, the first time it is seen.
 
-    The seen-row state is kept in the checkpoint's state store; the Parquet
-    file sink commits each batch exactly once.
+    The rows passed on are themselves the memory of what was seen. Equal rows have equal
+    load times, so a batch is compared only with stored rows from its own span of load
+    times; a feed in load order has few of them. A replayed batch does not see its own
+    rows and overwrites them.
     """
     spark = readings.sparkSession
-    distinct = _canonical(readings.select(*READINGS_COLUMNS)).dropDuplicates(list(READINGS_COLUMNS))
-    run_available(distinct.writeStream.format("parquet").outputMode("append"), checkpoint, target)
-    return spark.read.schema(READINGS_SCHEMA).parquet(target)
+    table = KeyedTable(target, READINGS_COLUMNS, compact_every=0)
+    loaded = F.unix_micros(F.col(LOADED_AT))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _canonical(batch.select(*READINGS_COLUMNS)).withColumn("__seen", F.lit(False))
+        if table.exists(spark):
+            first, last = batch.agg(F.min(loaded), F.max(loaded)).first()
+            span = F.col(LOADED_AT).between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+            rows = rows.unionByName(table.written(spark, before=batch_id).where(span)
+                                    .withColumn("__seen", F.lit(True)))
+        table.write_batch(rows.groupBy(*READINGS_COLUMNS).agg(F.max("__seen").alias("__seen"))
+                          .where(~F.col("__seen")).drop("__seen"), batch_id)
+
+    run_available(readings.writeStream.foreachBatch(handle), checkpoint)
+    return table.written(spark)
 
 
 # Arrival counts ------------------------------------------------------------------------------

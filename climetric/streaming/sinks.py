@@ -71,6 +71,11 @@ class KeyedTable:
                 best = upto
         return best
 
+    def written(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every row that batches (before ``before``, when given) have written, as it is."""
+        log = spark.read.parquet(f"{self.path}/log")
+        return (log if before is None else log.where(F.col(BATCH) < F.lit(before))).drop(BATCH)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows: the latest version of every key, or the totals of its counts
         (only batches before ``before`` when given, so a replayed batch never sees itself)."""

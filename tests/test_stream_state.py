@@ -34,6 +34,19 @@ def test_alerts_keep_no_state_in_memory(arrivals, workdir):
     assert not os.path.exists(f"{workdir}/progress/state")
 
 
+def test_dedup_keeps_no_state_in_memory_and_survives_a_replay(arrivals, workdir):
+    def run():
+        found = jobs.stream_dedup_readings(arrivals, f"{workdir}/out", f"{workdir}/progress")
+        return sorted(r.Date for r in found.collect())
+
+    assert run() == ["2024-01-01", "2024-01-02", "2024-01-03"]
+    assert not os.path.exists(f"{workdir}/progress/state")
+    # As after a stop between the batch's output and its commit: the last batch runs again.
+    for mark in ("1", ".1.crc"):
+        os.remove(f"{workdir}/progress/commits/{mark}")
+    assert run() == ["2024-01-01", "2024-01-02", "2024-01-03"]
+
+
 def test_a_reduced_batch_is_read_once(spark):
     read = spark.sparkContext.accumulator(0)
 
