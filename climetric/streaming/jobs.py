@@ -4,9 +4,8 @@ Each job takes a streaming DataFrame (``readings_stream`` or
 ``landing_listing_stream``), an output folder and a checkpoint folder, runs
 what is available and stops. Progress, state and sink commits live in the
 checkpoint, so a stopped job restarts where it left off without losing or
-repeating rows. State is bounded wherever the semantics allow it: dedup and
-per-file statistics must remember every key they have seen, the others keep
-one row per city and month or per open window.
+repeating rows. What a job must remember of earlier batches is in the tables it
+writes; only event-time counts keep streaming state, a row per open window.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from climetric.schema import (
     TEMPERATURE, YEAR,
 )
 from climetric.sources import landing
-from climetric.streaming.sinks import KeyedTable, for_each_batch, run_available
+from climetric.streaming.sinks import KeyedTable, for_each_batch, run_available, state_on_disk
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
@@ -144,7 +143,8 @@ def stream_event_time_daily_counts(readings: DataFrame, target: str, checkpoint:
               .groupBy(F.window("__event", "1 day").alias("__w"), CITY)
               .agg(F.count(F.lit(1)).alias("rows"))
               .select(day.alias(DATE), CITY, "rows"))
-    run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, target)
+    with state_on_disk(spark):
+        run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, target)
     return spark.read.schema(f"{DATE} date, {CITY} string, rows bigint").parquet(target)
 
 

@@ -9,7 +9,8 @@ compacted copy of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 BATCH = "batch"
 UPTO = "upto"
+STATE_STORE = "spark.sql.streaming.stateStore"
 # Starts the stored names of columns that are totalled over batches.
 ADDED = "added_"
 
@@ -122,6 +124,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str,
         raise query.exception()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on local disk with bounded memory,
+    not in the heap. A state store that the session already chose is kept."""
+    provider = f"{STATE_STORE}.providerClass"
+    chosen = {} if spark.conf.get(provider, None) else {
+        provider: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true"}
+    before = {name: spark.conf.get(name, None) for name in chosen}
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def for_each_batch(handler: Callable[[DataFrame, int], None],
                    reduce: Callable[[DataFrame], DataFrame] | None = None,
                    ) -> Callable[[DataFrame, int], None]:

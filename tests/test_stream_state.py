@@ -47,6 +47,13 @@ def test_dedup_keeps_no_state_in_memory_and_survives_a_replay(arrivals, workdir)
     assert run() == ["2024-01-01", "2024-01-02", "2024-01-03"]
 
 
+def test_event_time_counts_keep_their_state_on_disk(spark, arrivals, workdir):
+    jobs.stream_event_time_daily_counts(arrivals, f"{workdir}/out", f"{workdir}/progress")
+    with open(f"{workdir}/progress/offsets/0", encoding="utf-8") as progress:
+        assert "RocksDBStateStoreProvider" in progress.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_reduced_batch_is_read_once(spark):
     read = spark.sparkContext.accumulator(0)
 
